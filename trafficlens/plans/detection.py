@@ -119,6 +119,11 @@ def write_trace(trace: DataFrame, path: str) -> None:
 # DuckDB statement of the detection windows, used as an independent test of the scan:
 # anchors by recursion over "first time at least one second later", counters by
 # window aggregates.
+def detection_counters_sql(source: str = "packet_log") -> str:
+    """The counters CTE ``c`` over the rows of ``source`` (a table or subquery)."""
+    return DETECTION_COUNTERS_SQL.replace("FROM packet_log)", f"FROM {source})", 1)
+
+
 DETECTION_COUNTERS_SQL = """
 WITH RECURSIVE p AS (SELECT DISTINCT ON (packet_id) * FROM packet_log),
 t AS (SELECT DISTINCT sensor_id, src_ip, ts_us FROM p),
