@@ -29,6 +29,8 @@ def _norm(v, json_col: bool):
             return json.dumps(json.loads(v), sort_keys=True)
         except ValueError:
             return v
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=True)
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):

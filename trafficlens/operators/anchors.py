@@ -191,24 +191,51 @@ def _block_functions(keys: list[str], width: int):
 
 def _sweep(keys: list[str]):
     """mapInArrow body: block functions sorted by keys, blk -> entry state of each
-    block: threshold ``e``, anchors before it ``c`` and last anchor before it."""
+    block: threshold ``e``, anchors before it ``c``, last anchor before it, and the
+    key's total number of anchors. One key's rows are held until the key ends; there
+    is one row per block of time, not per packet."""
+
+    names = keys + ["blk", "entry", "n_before", "last_before", "n_total"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cur = None
+        pending: list[tuple] = []
         prev_blk = prev_fn = None
         e = c = 0
         last = _NONE
+        out: list[list] = [[] for _ in names]
+
+        def close_key():
+            if not pending:
+                return
+            x, n, lst = prev_fn.at(e)
+            total = c + n
+            for row in pending:
+                for j, v in enumerate(row):
+                    out[j].append(v)
+                out[-1].append(total)
+            pending.clear()
+
+        def flush():
+            arrays = [pa.array(out[j]) for j in range(len(keys))] + [
+                pa.array(out[len(keys)], pa.int64()), pa.array(out[len(keys) + 1], pa.int64()),
+                pa.array(out[len(keys) + 2], pa.int64()), _nullable(out[len(keys) + 3]),
+                pa.array(out[len(keys) + 4], pa.int64())]
+            for lst in out:
+                lst.clear()
+            return pa.RecordBatch.from_arrays(arrays, names=names)
+
         for rb in batches:
             if rb.num_rows == 0:
                 continue
             kcols = [_np(rb.column(k)) for k in keys]
             blks = _np(rb.column("blk"))
             parts = [_list_parts(rb.column(n)) for n in ("breaks", "outs", "cnts", "lasts")]
-            out_e, out_c, out_l = [], [], []
             for r in range(rb.num_rows):
                 key = tuple(col[r] for col in kcols)
                 blk = int(blks[r])
                 if key != cur:
+                    close_key()
                     cur = key
                     e, c, last = 0, 0, _NONE
                 else:
@@ -217,16 +244,14 @@ def _sweep(keys: list[str]):
                     if lst != _NONE:
                         last = lst
                     e = x if blk == prev_blk + 1 else 0
-                fn = _Step(*(v[o[r]:o[r + 1]] for v, o in parts))
-                out_e.append(e)
-                out_c.append(c)
-                out_l.append(last)
+                fn = _Step(*(v[o[r]:o[r + 1]].copy() for v, o in parts))
+                pending.append((*key, blk, e, c, last))
                 prev_blk, prev_fn = blk, fn
-            arrays = [rb.column(k) for k in keys] + [
-                rb.column("blk"), pa.array(out_e, pa.int64()), pa.array(out_c, pa.int64()),
-                _nullable(out_l)]
-            yield pa.RecordBatch.from_arrays(arrays, names=keys + ["blk", "entry", "n_before",
-                                                                     "last_before"])
+            if out[0]:
+                yield flush()
+        close_key()
+        if out[0]:
+            yield flush()
 
     return run
 
@@ -283,8 +308,8 @@ def _evaluate(keys: list[str], width: int, with_ties: bool):
                 expected = s + 1
             arrays = [rb.column(k) for k in keys] + [
                 rb.column("slot"), _nullable(out_a), _nullable(out_p),
-                pa.array(out_n, pa.int64())]
-            names = keys + ["slot", "slot_anchor_us", "prev_anchor_us", "n_before"]
+                pa.array(out_n, pa.int64()), rb.column("n_total")]
+            names = keys + ["slot", "slot_anchor_us", "prev_anchor_us", "n_before", "n_total"]
             if with_ties:
                 arrays.append(_nullable(out_t))
                 names.append("trigger_id")
@@ -300,8 +325,8 @@ def slot_anchors(points: DataFrame, keys: list[str], ts_col: str, width_us: int,
     ``points`` holds ``keys``, ``ts_col`` (and ``tie_col`` when given); duplicates
     are harmless. The result has ``keys``, ``slot`` (``ts div width``),
     ``slot_anchor_us`` (the anchor opened in this slot, or null), ``prev_anchor_us``
-    (the last anchor before this slot, or null) and ``n_before`` (anchors of the key
-    before this slot). With ``tie_col``, ``trigger_id`` is the smallest ``tie_col``
+    (the last anchor before this slot, or null), ``n_before`` (anchors of the key
+    before this slot) and ``n_total`` (anchors of the key). With ``tie_col``, ``trigger_id`` is the smallest ``tie_col``
     among rows at the slot's anchor time (null for the key's first anchor): the row
     that closes the previous window.
     """
@@ -333,17 +358,19 @@ def slot_anchors(points: DataFrame, keys: list[str], ts_col: str, width_us: int,
 
     sweep_schema = T.StructType(key_fields + [
         T.StructField("blk", T.LongType()), T.StructField("entry", T.LongType()),
-        T.StructField("n_before", T.LongType()), T.StructField("last_before", T.LongType())])
+        T.StructField("n_before", T.LongType()), T.StructField("last_before", T.LongType()),
+        T.StructField("n_total", T.LongType())])
     entries = (blocks.repartition(*keys).sortWithinPartitions(*keys, "blk")
                .mapInArrow(_sweep(keys), sweep_schema))
 
     eval_fields = key_fields + [
         T.StructField("slot", T.LongType()), T.StructField("slot_anchor_us", T.LongType()),
-        T.StructField("prev_anchor_us", T.LongType()), T.StructField("n_before", T.LongType())]
+        T.StructField("prev_anchor_us", T.LongType()), T.StructField("n_before", T.LongType()),
+        T.StructField("n_total", T.LongType())]
     if tie_col:
         eval_fields.append(T.StructField("trigger_id", T.LongType()))
     joined = slots.join(entries, on=keys + ["blk"], how="inner")
-    cols = [*keys, "blk", "slot", "offs", "entry", "n_before", "last_before"]
+    cols = [*keys, "blk", "slot", "offs", "entry", "n_before", "last_before", "n_total"]
     if tie_col:
         cols.append("ties")
     return (joined.select(*cols).sortWithinPartitions(*keys, "blk", "slot")
