@@ -15,8 +15,16 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def prepare(spark: SparkSession) -> None:
+    """Session settings the jobs depend on: UTC session time (day and hour buckets are
+    computed in UTC) and JSON duplicate keys resolved to the last value."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table with its declared schema (never inferred)."""
+    prepare(spark)
     return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
 
 
