@@ -15,4 +15,12 @@ Layout:
 * ``streaming`` Structured Streaming forms of the detection, export and account jobs
 """
 
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions that run inside Python workers (Arrow batch scans) are shipped with the
+# task by value, so executors need no separate install of this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+
 __all__ = ["session"]
