@@ -1,0 +1,85 @@
+"""Versioned state for ``foreachBatch`` streaming jobs.
+
+A streaming job here is a Structured Streaming query whose micro-batches are handed
+to batch DataFrame operators. Carried state (buffered rows, open windows, seen ids,
+counters) is a set of small tables written once per micro-batch under
+``<base>/state/<batch_id>/<name>``, followed by a commit marker. A micro-batch reads
+the newest committed version below its own id, so a replayed batch (after a failure
+or restart) recomputes the same state and overwrites the same outputs: together
+with the query checkpoint this gives exactly-once results. Paths go through the
+Hadoop FileSystem API, so any storage Spark can write works.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.create(p, True).close()
+
+
+class BatchState:
+    """Tables carried from one micro-batch to the next."""
+
+    FINAL = 1 << 40  # id of the closing step that runs after the stream has ended
+
+    def __init__(self, spark: SparkSession, base: str):
+        self.spark = spark
+        self.base = base.rstrip("/")
+
+    def _dir(self, batch_id: int) -> str:
+        return f"{self.base}/state/{batch_id:013d}"
+
+    def committed_before(self, batch_id: int) -> int | None:
+        ids = sorted(int(d) for d in list_dirs(self.spark, f"{self.base}/state") if d.isdigit())
+        ids = [i for i in ids if i < batch_id and exists(self.spark, f"{self._dir(i)}/_COMMITTED")]
+        return ids[-1] if ids else None
+
+    def read(self, batch_id: int, name: str, empty: DataFrame) -> DataFrame:
+        """The table ``name`` as left by the newest committed batch before
+        ``batch_id``; ``empty`` (a DataFrame with the right schema) when none."""
+        prev = self.committed_before(batch_id)
+        if prev is None:
+            return empty
+        path = f"{self._dir(prev)}/{name}"
+        if not exists(self.spark, path):
+            return empty
+        return self.spark.read.schema(empty.schema).parquet(path)
+
+    def write(self, batch_id: int, tables: dict[str, DataFrame]) -> None:
+        for name, df in tables.items():
+            df.write.mode("overwrite").parquet(f"{self._dir(batch_id)}/{name}")
+        touch(self.spark, f"{self._dir(batch_id)}/_COMMITTED")
+
+
+def write_output(df: DataFrame, base: str, batch_id: int) -> None:
+    """Write one micro-batch's output rows to ``<base>/batch_id=<id>``, replacing
+    what an earlier attempt of the same batch wrote."""
+    df.write.mode("overwrite").parquet(f"{base.rstrip('/')}/batch_id={batch_id}")
+
+
+def read_output(spark: SparkSession, base: str, schema) -> DataFrame:
+    """All micro-batch outputs under ``base`` (the batch_id column dropped)."""
+    if not exists(spark, base):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(base)
