@@ -1,7 +1,7 @@
 """Continuous ingest jobs: shipped packet rows and raw capture frames.
 
 Both run as ``foreachBatch`` steps over file streams. Each micro-batch writes its
-rows under ``<out>/<table>/batch_id=<id>``, replacing an earlier attempt of the same
+rows under ``<out>/<table>/micro_batch=<id>``, replacing an earlier attempt of the same
 batch, so replays and restarts never add rows twice.
 """
 

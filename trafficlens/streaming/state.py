@@ -73,13 +73,13 @@ class BatchState:
 
 
 def write_output(df: DataFrame, base: str, batch_id: int) -> None:
-    """Write one micro-batch's output rows to ``<base>/batch_id=<id>``, replacing
+    """Write one micro-batch's output rows to ``<base>/micro_batch=<id>``, replacing
     what an earlier attempt of the same batch wrote."""
-    df.write.mode("overwrite").parquet(f"{base.rstrip('/')}/batch_id={batch_id}")
+    df.write.mode("overwrite").parquet(f"{base.rstrip('/')}/micro_batch={batch_id}")
 
 
 def read_output(spark: SparkSession, base: str, schema) -> DataFrame:
-    """All micro-batch outputs under ``base`` (the batch_id column dropped)."""
+    """All micro-batch outputs under ``base`` (the micro_batch column dropped)."""
     if not exists(spark, base):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(base)
