@@ -32,6 +32,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F, types as T
 
 BLOCK_SLOTS = 64
@@ -333,7 +334,13 @@ def slot_anchors(points: DataFrame, keys: list[str], ts_col: str, width_us: int,
     key_cols = [F.col(k) for k in keys]
     pts = points.select(*key_cols, F.col(ts_col).alias("_ts"),
                         *([F.col(tie_col).alias("_tie")] if tie_col else []))
-    pts = pts.where(F.col("_ts").isNotNull())
+    # Null keys never match the joins below; filtering them here (rather than letting
+    # the optimizer infer it on one branch only) keeps the slot table's two uses
+    # identical, so its shuffle is computed once and reused.
+    not_null = F.col("_ts").isNotNull()
+    for k in keys:
+        not_null = not_null & F.col(k).isNotNull()
+    pts = pts.where(not_null)
     pts = pts.withColumn("slot", F.floor(F.col("_ts") / F.lit(width_us)).cast("long"))
     pts = pts.withColumn("off", F.col("_ts") - F.col("slot") * F.lit(width_us))
     if tie_col:
@@ -345,7 +352,11 @@ def slot_anchors(points: DataFrame, keys: list[str], ts_col: str, width_us: int,
     else:
         slots = pts.groupBy(*keys, "slot").agg(F.array_sort(F.collect_set("off")).alias("offs"))
     slots = slots.withColumn("blk", F.floor(F.col("slot") / F.lit(BLOCK_SLOTS)).cast("long"))
-    slots = slots.repartition(*keys, "blk")
+    # The slot table is read twice (to compose block functions, then to evaluate
+    # slots); it is persisted (memory, spilling to disk) so its shuffle runs once. A
+    # lost executor's blocks are recomputed from lineage.
+    slots = (slots.where(F.col("slot").isNotNull() & F.col("blk").isNotNull())
+             .repartition(*keys, "blk").persist(StorageLevel.MEMORY_AND_DISK))
 
     key_fields = [points.schema[k] for k in keys]
     arr = T.ArrayType(T.LongType())
