@@ -241,3 +241,27 @@ SELECT v.request_id, count(ps.pos) AS packets, count(DISTINCT ps.src_ip) AS sour
 FROM v LEFT JOIN ps ON ps.request_id = v.request_id
 WHERE v.status = 'accepted' GROUP BY v.request_id
 """
+
+UPLOAD_OUTCOMES_DAILY_SQL = _UPLOAD_CTE + f"""
+, r AS (SELECT * FROM model_replies
+        QUALIFY row_number() OVER (PARTITION BY request_id
+                                   ORDER BY replied_us DESC, reply_id DESC) = 1),
+e AS (SELECT request_id, {_ENVELOPE_SELECT} FROM r),
+j AS (SELECT v.*, CASE WHEN api_key <> '' THEN kemail END AS em,
+             CASE WHEN status = 'accepted' THEN coalesce(e.outcome, 'no_reply') END AS oc
+      FROM v LEFT JOIN e ON e.request_id = v.request_id)
+SELECT em AS email, CAST(to_timestamp(CAST(floor(received_us / 86400000000) AS BIGINT) * 86400) AS DATE) AS day,
+       count(*) AS requests,
+       count(*) FILTER (WHERE status = 'accepted') AS accepted,
+       count(*) FILTER (WHERE status = 'bad_content_type') AS bad_content_type,
+       count(*) FILTER (WHERE status = 'missing_bearer') AS missing_bearer,
+       count(*) FILTER (WHERE status = 'invalid_key') AS invalid_key,
+       count(*) FILTER (WHERE status = 'malformed_body') AS malformed_body,
+       count(*) FILTER (WHERE status = 'empty_body') AS empty_body,
+       count(*) FILTER (WHERE oc = 'model_ok') AS model_ok,
+       count(*) FILTER (WHERE oc = 'model_status') AS model_status,
+       count(*) FILTER (WHERE oc = 'connect_failure') AS connect_failure,
+       count(*) FILTER (WHERE oc = 'internal_error') AS internal_error,
+       count(*) FILTER (WHERE oc = 'no_reply') AS no_reply
+FROM j GROUP BY ALL
+"""
