@@ -111,3 +111,57 @@ def window_anomaly_model(spark: SparkSession, root: str, model_path: str | None
     metrics = quality(scored)
     save(model, model_path or scratch_path(spark, "window-anomaly-model"), metrics)
     return scored.select(*KEYS, "prediction", "score")
+
+
+BATCH_FEATURES = ["packets", "span_us", "sources", "dst_ports", "syn_share", "mean_size", "peak_window",
+                  "peak_ports", "peak_syn", "seconds", "peak_second", "mean_second", "sd_second"]
+BATCH_KEYS = ["sensor_id", "batch_id"]
+
+
+def batch_features(spark: SparkSession, root: str) -> DataFrame:
+    """One row per closed one-minute batch: its size and mix, the peaks of the
+    detection counters inside it, and its per-second packet profile (number of active
+    seconds, peak, mean and spread of packets per second); the label as for windows,
+    by majority of labelled packets."""
+    from trafficlens.operators import batches as B
+    cols = detection.COUNTER_INPUT + ["label"]
+    c = detect.detection_counters(detection.packets(spark, root, cols)).select(
+        "packet_id", "packet_count", "unique_ports", "syn_count")
+    b = B.assign_batches(detection.packets(spark, root, cols)).where(F.col("closed"))
+    j = b.join(c, "packet_id")
+    per_second = j.groupBy(*BATCH_KEYS, F.floor(F.col("ts_us") / F.lit(1_000_000)).alias("_s")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    profile = per_second.groupBy(*BATCH_KEYS).agg(
+        F.count(F.lit(1)).alias("seconds"), F.max("_n").alias("peak_second"),
+        F.avg("_n").alias("mean_second"), F.coalesce(F.stddev_pop("_n"), F.lit(0.0)).alias("sd_second"))
+    syn = F.coalesce(F.col("tcp_flags").bitwiseAND(2) != 0, F.lit(False))
+    g = j.groupBy(*BATCH_KEYS).agg(
+        F.count(F.lit(1)).alias("packets"), (F.max("ts_us") - F.min("ts_us")).alias("span_us"),
+        F.count_distinct("src_ip").alias("sources"), F.count_distinct("dst_port").alias("dst_ports"),
+        (F.count_if(syn) / F.count(F.lit(1))).alias("syn_share"), F.avg("packet_size").alias("mean_size"),
+        F.max("packet_count").alias("peak_window"), F.max("unique_ports").alias("peak_ports"),
+        F.max("syn_count").alias("peak_syn"),
+        F.count(F.col("label")).alias("_labelled"), F.count_if(F.col("label") == "Anomaly").alias("_anomalous"))
+    label = (F.when(F.col("_labelled") == 0, F.lit(None))
+             .when(F.col("_anomalous") * 2 > F.col("_labelled"), F.lit(1.0)).otherwise(F.lit(0.0)))
+    return g.join(profile, BATCH_KEYS).withColumn("label", label).select(
+        *BATCH_KEYS, *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in BATCH_FEATURES], "label")
+
+
+def batch_anomaly_model(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Classify closed one-minute batches: train on labelled batches with an even
+    batch number, score batches with an odd one. Output sensor_id, batch_id,
+    prediction and score (probability of Anomaly)."""
+    rows = batch_features(spark, root).cache()
+    even = (F.col("batch_id") % 2) == 0
+    train_rows = rows.where(even & F.col("label").isNotNull())
+    counts = train_rows.agg(F.count_if(F.col("label") == 1.0).alias("a"), F.count(F.lit(1)).alias("n")).first()
+    ratio = (counts["n"] - counts["a"]) / counts["a"] if counts["a"] else 1.0
+    train_rows = train_rows.withColumn("weight", F.when(F.col("label") == 1.0, F.lit(ratio)).otherwise(F.lit(1.0)))
+    model = Pipeline(stages=[
+        VectorAssembler(inputCols=BATCH_FEATURES, outputCol="features", handleInvalid="keep"),
+        GBTClassifier(labelCol="label", featuresCol="features", weightCol="weight", maxIter=40, maxDepth=4,
+                      seed=seed)]).fit(train_rows)
+    scored = model.transform(rows.where(~even)).withColumn("score", vector_to_array("probability")[1])
+    return scored.select(*BATCH_KEYS, F.when(F.col("score") >= 0.5, "Anomaly").otherwise("Normal")
+                         .alias("prediction"), "score", "label")
