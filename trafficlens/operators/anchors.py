@@ -319,6 +319,13 @@ def _evaluate(keys: list[str], width: int, with_ties: bool):
     return run
 
 
+def python_partitions(spark) -> int:
+    """Partition count for the Arrow passes. They are CPU-bound per row, so the count
+    is pinned to the session's shuffle partitions instead of letting adaptive
+    execution coalesce small (in bytes) inputs into a few tasks."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 def slot_anchors(points: DataFrame, keys: list[str], ts_col: str, width_us: int,
                  tie_col: str | None = None) -> DataFrame:
     """Anchors of the restart-on-first-late-packet window, one row per non-empty slot.
@@ -332,6 +339,7 @@ def slot_anchors(points: DataFrame, keys: list[str], ts_col: str, width_us: int,
     that closes the previous window.
     """
     key_cols = [F.col(k) for k in keys]
+    parts = python_partitions(points.sparkSession)
     pts = points.select(*key_cols, F.col(ts_col).alias("_ts"),
                         *([F.col(tie_col).alias("_tie")] if tie_col else []))
     # Null keys never match the joins below; filtering them here (rather than letting
@@ -356,7 +364,7 @@ def slot_anchors(points: DataFrame, keys: list[str], ts_col: str, width_us: int,
     # slots); it is persisted (memory, spilling to disk) so its shuffle runs once. A
     # lost executor's blocks are recomputed from lineage.
     slots = (slots.where(F.col("slot").isNotNull() & F.col("blk").isNotNull())
-             .repartition(*keys, "blk").persist(StorageLevel.MEMORY_AND_DISK))
+             .repartition(parts, *keys, "blk").persist(StorageLevel.MEMORY_AND_DISK))
 
     key_fields = [points.schema[k] for k in keys]
     arr = T.ArrayType(T.LongType())
@@ -371,7 +379,7 @@ def slot_anchors(points: DataFrame, keys: list[str], ts_col: str, width_us: int,
         T.StructField("blk", T.LongType()), T.StructField("entry", T.LongType()),
         T.StructField("n_before", T.LongType()), T.StructField("last_before", T.LongType()),
         T.StructField("n_total", T.LongType())])
-    entries = (blocks.repartition(*keys).sortWithinPartitions(*keys, "blk")
+    entries = (blocks.repartition(parts, *keys).sortWithinPartitions(*keys, "blk")
                .mapInArrow(_sweep(keys), sweep_schema))
 
     eval_fields = key_fields + [
