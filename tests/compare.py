@@ -40,7 +40,7 @@ def _norm(v, json_col: bool):
     if isinstance(v, bool):
         return v
     if isinstance(v, float):
-        return round(v, 9)
+        return int(v) if v.is_integer() and abs(v) < 2 ** 63 else round(v, 9)
     if isinstance(v, int):
         return v
     if hasattr(v, "isoformat"):

@@ -155,3 +155,11 @@ FROM (
   UNION ALL
   SELECT *, 'HighSynRate', 'SynCount', syn_count FROM c WHERE syn_count > 50)
 """
+
+PACKET_DECODE_REJECTS_SQL = _DECODE_CTE + """
+SELECT frame_id, sensor_id, capture_file, record_no, reason FROM r WHERE reason IS NOT NULL
+"""
+
+CAPTURE_REJECT_COUNTS_SQL = _DECODE_CTE + """
+SELECT reason, count(*) AS count FROM r WHERE reason IS NOT NULL GROUP BY reason
+"""

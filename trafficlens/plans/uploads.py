@@ -265,3 +265,22 @@ SELECT em AS email, CAST(to_timestamp(CAST(floor(received_us / 86400000000) AS B
        count(*) FILTER (WHERE oc = 'no_reply') AS no_reply
 FROM j GROUP BY ALL
 """
+
+PAYLOAD_ALERTS_SQL = _PAYLOAD_CTE + _UPLOAD_CTE.replace(
+    "WITH u AS (SELECT DISTINCT ON (request_id) * FROM uploads),", ",", 1) + r"""
+, pk AS (
+  SELECT ps.*, epoch(strptime(ps.timestamp, '%Y-%m-%d %H:%M:%S')) AS t
+  FROM ps JOIN v ON v.request_id = ps.request_id AND v.status = 'accepted'
+  WHERE ps.src_ip IS NOT NULL AND regexp_full_match(ps.timestamp, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+    AND try_strptime(ps.timestamp, '%Y-%m-%d %H:%M:%S') IS NOT NULL),
+c AS (
+  SELECT *, count(*) OVER w AS packet_count, count(DISTINCT dst_port) OVER w AS unique_ports,
+         count(*) FILTER (WHERE (tcp_flags & 2) <> 0) OVER w AS syn_count
+  FROM pk WINDOW w AS (PARTITION BY request_id, src_ip, t ORDER BY pos ROWS UNBOUNDED PRECEDING))
+SELECT request_id, pos, src_ip, 'FloodSuspected' AS rule, 'PacketsPerSecond' AS metric,
+       packet_count AS value FROM c WHERE packet_count > 200
+UNION ALL
+SELECT request_id, pos, src_ip, 'PortScanSuspected', 'UniquePorts', unique_ports FROM c WHERE unique_ports > 20
+UNION ALL
+SELECT request_id, pos, src_ip, 'HighSynRate', 'SynCount', syn_count FROM c WHERE syn_count > 50
+"""
