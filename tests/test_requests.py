@@ -137,3 +137,49 @@ def test_signin_uses_first_account_row(spark):
     got = {r["auth_id"]: (r["status"], r["success"]) for r in accounts.signin_checks(c, acc).collect()}
     assert got == {1: ("checked", True), 2: ("checked", False), 3: ("checked", False),
                    4: ("missing_fields", None)}
+
+
+def _sequential_codes(events):
+    """Plain loop over (email, ts, id, route, code) in order -> {id: status}."""
+    out, state = {}, {}
+    for email, ts, i, route, code in sorted(events, key=lambda e: (e[0], e[1], e[2])):
+        live = state.get(email)
+        alive = live is not None and ts < live[1]
+        if route == "signup":
+            if alive:
+                out[i] = "exists"
+            else:
+                out[i] = "ok"
+                state[email] = (code, ts + 900 * S)
+        elif not alive:
+            out[i] = "not_found"
+        elif code == live[0]:
+            out[i] = "verified"
+            state[email] = None
+        else:
+            out[i] = "invalid"
+    return out
+
+
+def test_code_replay_matches_sequential_loop(spark):
+    import random
+    rng = random.Random(5)
+    events, rows = [], []
+    for n in range(400):
+        email = rng.choice(["a@x", "b@x", "c@x"])
+        ts = rng.choice([0, 1, 899, 900, 901, 1800, 2000, 5000]) * S + rng.choice([0, 0, 1])
+        if rng.random() < 0.5:
+            code = f"{rng.randrange(3):06d}"
+            events.append((email, ts, n + 1, "signup", code))
+            rows.append((ts, "signup", {"email": email}, code))
+        else:
+            code = f"{rng.randrange(3):06d}"
+            events.append((email, ts, n + 1, "verify_otp", code))
+            rows.append((ts, "verify_otp", {"email": email, "otp": code, "password": "p"}, None))
+    auth = []
+    for i, (ts, route, body, issued) in enumerate(rows):
+        auth.append({"auth_id": i + 1, "ts_us": ts, "route": route, "content_type": "application/json",
+                     "body": json.dumps(body), "issued_code": issued})
+    c = accounts.classify_requests(table(spark, "auth_requests", auth))
+    got = {r["auth_id"]: r["status"] for r in accounts.code_lifecycle(c).collect()}
+    assert got == _sequential_codes(events)
