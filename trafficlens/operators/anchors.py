@@ -85,17 +85,6 @@ class _Step:
 _GAP = _Step(_EMPTY, np.zeros(1, np.int64), np.zeros(1, np.int64), np.full(1, _NONE))
 
 
-def _key_change(cols: list[np.ndarray]) -> np.ndarray:
-    n = len(cols[0]) if cols else 0
-    chg = np.zeros(n, dtype=bool)
-    if n:
-        chg[0] = True
-    for c in cols:
-        if n > 1:
-            chg[1:] |= c[1:] != c[:-1]
-    return chg
-
-
 def _np(col: pa.ChunkedArray | pa.Array) -> np.ndarray:
     if isinstance(col, pa.ChunkedArray):
         col = col.combine_chunks()

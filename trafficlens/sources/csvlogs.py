@@ -9,7 +9,6 @@ quarantine with file, line number and raw text.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
