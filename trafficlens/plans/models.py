@@ -149,9 +149,10 @@ def batch_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def batch_anomaly_model(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
-    """Classify closed one-minute batches: train on labelled batches with an even
-    batch number, score batches with an odd one. Output sensor_id, batch_id,
-    prediction and score (probability of Anomaly)."""
+    """Classify every closed one-minute batch. The model learns from labelled batches
+    with an even batch number; batches with an odd number are held out for
+    :func:`quality`. Output sensor_id, batch_id, prediction, score (probability of
+    Anomaly), label and ``held_out``."""
     rows = batch_features(spark, root).cache()
     even = (F.col("batch_id") % 2) == 0
     train_rows = rows.where(even & F.col("label").isNotNull())
@@ -162,6 +163,6 @@ def batch_anomaly_model(spark: SparkSession, root: str, seed: int = 42) -> DataF
         VectorAssembler(inputCols=BATCH_FEATURES, outputCol="features", handleInvalid="keep"),
         GBTClassifier(labelCol="label", featuresCol="features", weightCol="weight", maxIter=40, maxDepth=4,
                       seed=seed)]).fit(train_rows)
-    scored = model.transform(rows.where(~even)).withColumn("score", vector_to_array("probability")[1])
+    scored = model.transform(rows).withColumn("score", vector_to_array("probability")[1])
     return scored.select(*BATCH_KEYS, F.when(F.col("score") >= 0.5, "Anomaly").otherwise("Normal")
-                         .alias("prediction"), "score", "label")
+                         .alias("prediction"), "score", "label", (~even).alias("held_out"))
