@@ -1,4 +1,4 @@
-"""Small DataFrames built by the tests, and plain sequential reference loops."""
+"""Small DataFrames built by the tests, and plain sequential loops to compare with."""
 
 from __future__ import annotations
 
@@ -22,7 +22,7 @@ def table(spark, name: str, rows: list[dict]):
 
 
 def sequential_windows(rows, width_us):
-    """Reference loop: (key, ts, id) rows -> {id: (anchor, window_no)}."""
+    """Sequential loop: (key, ts, id) rows -> {id: (anchor, window_no)}."""
     out = {}
     state = {}
     for key, ts, pid in sorted(rows, key=lambda r: (r[0], r[1], r[2])):
@@ -35,7 +35,7 @@ def sequential_windows(rows, width_us):
 
 
 def sequential_batches(rows, width_us):
-    """Reference loop: (sensor, ts, id) rows -> {id: (batch_id, anchor, is_trigger)}."""
+    """Sequential loop: (sensor, ts, id) rows -> {id: (batch_id, anchor, is_trigger)}."""
     out = {}
     state = {}
     for key, ts, pid in sorted(rows, key=lambda r: (r[0], r[1], r[2])):

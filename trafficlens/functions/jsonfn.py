@@ -5,9 +5,9 @@ Parsing uses ``try_parse_json`` (JVM side, no Python), once per text into a stag
 column. A duplicated key keeps its last value. The parser stops after the first
 complete value, so a text is also required to end where that value ends.
 
-Each helper references its input only once or twice: Catalyst may inline a staged
-column into every reference when it pushes filters down, and small expressions keep
-the generated code compact.
+Each helper uses its input only once or twice: Catalyst may inline a staged column
+into every use when it pushes filters down, and small expressions keep the generated
+code compact.
 """
 
 from __future__ import annotations
