@@ -451,3 +451,59 @@ SELECT sensor_id, src_ip, hour_us, CAST(ports AS DOUBLE) AS ports_est,
          AS caught_by_rule
 FROM g
 """
+
+
+def _nested(sql: str) -> str:
+    return "(" + sql.strip() + "\n)"
+
+
+SENSOR_DAILY_REPORT_SQL = f"""
+WITH p AS (SELECT DISTINCT ON (packet_id) * FROM packet_log),
+days AS (SELECT unnest(range(CAST(floor(min(ts_us) / 86400000000) AS BIGINT),
+                             CAST(floor(max(ts_us) / 86400000000) AS BIGINT) + 1)) AS d FROM p),
+grid AS (SELECT s.sensor_id, CAST(to_timestamp(d * 86400) AS DATE) AS day FROM sensors s, days),
+tr AS (SELECT sensor_id, {_DAY_SQL.format(c='ts_us')} AS day, count(*) AS packets,
+              coalesce(sum(packet_size), 0) AS bytes, count(DISTINCT src_ip) AS sources,
+              count(*) FILTER (WHERE label = 'Anomaly') AS anomaly_packets FROM p GROUP BY ALL),
+al AS {_nested(detection.SOURCE_ALERTS_SQL)},
+ag AS (SELECT sensor_id, {_DAY_SQL.format(c='ts_us')} AS day,
+              count(*) FILTER (WHERE rule = 'FloodSuspected') AS flood_alerts,
+              count(*) FILTER (WHERE rule = 'PortScanSuspected') AS scan_alerts,
+              count(*) FILTER (WHERE rule = 'HighSynRate') AS syn_alerts,
+              count(DISTINCT src_ip) AS alerting_sources FROM al GROUP BY ALL),
+ba AS {_nested(batches.BATCH_ASSIGN_SQL)},
+cb AS (SELECT sensor_id, {_DAY_SQL.format(c='ts_us')} AS day, count(*) AS closed_batches
+       FROM ba WHERE is_trigger GROUP BY ALL)
+SELECT g.sensor_id, g.day, coalesce(packets, 0) AS packets, coalesce(bytes, 0) AS bytes,
+       coalesce(sources, 0) AS sources, coalesce(flood_alerts, 0) AS flood_alerts,
+       coalesce(scan_alerts, 0) AS scan_alerts, coalesce(syn_alerts, 0) AS syn_alerts,
+       coalesce(alerting_sources, 0) AS alerting_sources, coalesce(closed_batches, 0) AS closed_batches,
+       coalesce(anomaly_packets, 0) AS anomaly_packets
+FROM grid g LEFT JOIN tr ON tr.sensor_id = g.sensor_id AND tr.day = g.day
+LEFT JOIN ag ON ag.sensor_id = g.sensor_id AND ag.day = g.day
+LEFT JOIN cb ON cb.sensor_id = g.sensor_id AND cb.day = g.day
+"""
+
+ACCOUNT_ACTIVITY_REPORT_SQL = f"""
+WITH si AS (SELECT s.email, a.ts_us, s.success FROM {_nested(accounts.SIGNIN_AUDIT_SQL)} s
+            JOIN auth_requests a ON a.auth_id = s.auth_id WHERE s.status = 'checked'),
+up AS (SELECT ua.email, u.received_us FROM {_nested(uploads.UPLOAD_VALIDATE_SQL)} u
+       JOIN {_nested(uploads.UPLOAD_ATTRIBUTE_SQL)} ua ON ua.request_id = u.request_id
+       WHERE u.status = 'accepted'),
+wr AS {_nested(uploads.UPLOAD_SCORING_SQL)},
+rd AS (SELECT l.email, r.ts_us, l.status FROM {_nested(results.RESULT_LOOKUP_SQL)} l
+       JOIN result_reads r ON r.read_id = l.read_id WHERE l.status IN ('found', 'not_found')),
+ev AS (
+  SELECT email, ts_us AS t, CASE WHEN success THEN 1 ELSE 0 END AS signins_ok,
+         CASE WHEN success THEN 0 ELSE 1 END AS signins_failed, 0 AS uploads_accepted,
+         0 AS results_written, 0 AS results_failed, 0 AS reads_found, 0 AS reads_not_found FROM si
+  UNION ALL SELECT email, received_us, 0, 0, 1, 0, 0, 0, 0 FROM up
+  UNION ALL SELECT email, write_us, 0, 0, 0, 1, CASE WHEN outcome <> 'model_ok' THEN 1 ELSE 0 END, 0, 0 FROM wr
+  UNION ALL SELECT email, ts_us, 0, 0, 0, 0, 0, CASE WHEN status = 'found' THEN 1 ELSE 0 END,
+                   CASE WHEN status = 'not_found' THEN 1 ELSE 0 END FROM rd)
+SELECT email, {_DAY_SQL.format(c='t')} AS day, sum(signins_ok) AS signins_ok,
+       sum(signins_failed) AS signins_failed, sum(uploads_accepted) AS uploads_accepted,
+       sum(results_written) AS results_written, sum(results_failed) AS results_failed,
+       sum(reads_found) AS reads_found, sum(reads_not_found) AS reads_not_found
+FROM ev WHERE email IS NOT NULL GROUP BY ALL
+"""
