@@ -123,8 +123,8 @@ def payload_packets(uploads: DataFrame) -> DataFrame:
     v, f = F.col("_v"), F.col("_f")
     reject = (F.when(F.col("body").isNull(), "null_body")
               .when(v.isNull(), "malformed_body")
-              .when(jsonfn.kind(v) != "object", "not_object")
-              .when(jsonfn.kind(f) != "array", "no_file_array"))
+              .when(~F.coalesce(jsonfn.kind(v) == "object", F.lit(False)), "not_object")
+              .when(~F.coalesce(jsonfn.kind(f) == "array", F.lit(False)), "no_file_array"))
     arr = F.variant_get(f, "$", "array<variant>")
     items = F.transform(arr, lambda e: F.struct(*[_typed_field(e, n).alias(n) for n in PACKET_FIELDS]))
     staged = staged.withColumn("reject", reject)

@@ -507,3 +507,23 @@ SELECT email, {_DAY_SQL.format(c='t')} AS day, sum(signins_ok) AS signins_ok,
        sum(reads_found) AS reads_found, sum(reads_not_found) AS reads_not_found
 FROM ev WHERE email IS NOT NULL GROUP BY ALL
 """
+
+ATTACK_CAMPAIGNS_SQL = detection.SOURCE_ALERTS_SQL.replace(
+    "\nSELECT sensor_id, packet_id, src_ip, ts_us, anchor_us, rule, metric, value,",
+    "\n, al AS (SELECT sensor_id, packet_id, src_ip, ts_us, anchor_us, rule, metric, value, dst_ip,", 1
+).rstrip() + """)
+, e AS (SELECT src_ip AS a, dst_ip AS b FROM al WHERE dst_ip IS NOT NULL
+        UNION SELECT dst_ip, src_ip FROM al WHERE dst_ip IS NOT NULL),
+nodes AS (SELECT src_ip AS n FROM al UNION SELECT dst_ip FROM al WHERE dst_ip IS NOT NULL),
+walk(n, reach) AS (SELECT n, n FROM nodes UNION SELECT e.b, w.reach FROM walk w JOIN e ON e.a = w.n),
+comp AS (SELECT n, min(reach) AS campaign FROM walk GROUP BY n),
+srcs AS (SELECT DISTINCT src_ip FROM al),
+tgts AS (SELECT DISTINCT dst_ip FROM al WHERE dst_ip IS NOT NULL),
+per AS (SELECT c.campaign,
+               count(DISTINCT s.src_ip) AS sources,
+               (SELECT count(*) FROM tgts t JOIN comp c2 ON c2.n = t.dst_ip WHERE c2.campaign = c.campaign) AS targets,
+               (SELECT count(*) FROM al JOIN comp c3 ON c3.n = al.src_ip WHERE c3.campaign = c.campaign) AS alerts
+        FROM srcs s JOIN comp c ON c.n = s.src_ip GROUP BY c.campaign)
+SELECT s.src_ip, c.campaign, per.sources, per.targets, per.alerts
+FROM srcs s JOIN comp c ON c.n = s.src_ip JOIN per ON per.campaign = c.campaign
+"""

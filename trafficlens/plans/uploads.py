@@ -284,3 +284,13 @@ SELECT request_id, pos, src_ip, 'PortScanSuspected', 'UniquePorts', unique_ports
 UNION ALL
 SELECT request_id, pos, src_ip, 'HighSynRate', 'SynCount', syn_count FROM c WHERE syn_count > 50
 """
+
+PAYLOAD_REJECTS_SQL = """
+WITH u AS (SELECT DISTINCT ON (request_id) *, CASE WHEN json_valid(body) THEN body END AS jb FROM uploads)
+SELECT reject, count(*) AS count FROM (
+  SELECT CASE WHEN body IS NULL THEN 'null_body'
+              WHEN jb IS NULL THEN 'malformed_body'
+              WHEN json_type(jb) <> 'OBJECT' THEN 'not_object'
+              WHEN json_type(jb, '$.file') IS DISTINCT FROM 'ARRAY' THEN 'no_file_array' END AS reject
+  FROM u) WHERE reject IS NOT NULL GROUP BY reject
+"""
