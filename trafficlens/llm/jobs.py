@@ -8,8 +8,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from trafficlens.llm import bpe, decontamination, licences, sharding, simhash, token_files
-from trafficlens.llm.frames import read_corpus
+from trafficlens.llm import (bpe, decontamination, embeddings, languages, licences, quality, sharding, simhash,
+                             token_files, toxicity)
+from trafficlens.llm.frames import read_corpus, remainder_of_id
 from trafficlens.session import checkpoint_dir
 
 SHARDS = 16
@@ -57,3 +58,35 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
 def licence_mentions(spark: SparkSession, root: str) -> DataFrame:
     """Licence phrases and notices of every document."""
     return licences.scan(read_corpus(spark, root))
+
+
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's links of a cosine of 0.9 or more and its group."""
+    return embeddings.near_duplicate_vectors(read_corpus(spark, root, "embeddings"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's quality score. A quarter of the labels is held out of fitting."""
+    docs = read_corpus(spark, root).select("doc_id", "text")
+    held_out = remainder_of_id(4) == 2
+    model = quality.fit_quality(docs, read_corpus(spark, root, "labels"), ~held_out)
+    return quality.score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", quality.predicted().alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's toxicity score. A fifth of the labels is held out of fitting."""
+    docs = read_corpus(spark, root).select("doc_id", "text")
+    held_out = remainder_of_id(5) == 0
+    model = toxicity.fit_toxicity(docs, read_corpus(spark, root, "labels"), ~held_out)
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", toxicity.predicted().alias("predicted"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's main language. A third of the documents is held out of learning."""
+    docs = read_corpus(spark, root)
+    held_out = remainder_of_id(3) == 1
+    model = languages.fit_languages(docs, ~held_out)
+    return languages.identify_languages(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages")
