@@ -13,7 +13,8 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 
 from trafficlens.llm.frames import append_columns
 
@@ -29,7 +30,7 @@ CLASSES = [regex.compile(x) for x in (r"\p{L}+", r"\p{N}+", r"[^\s\p{L}\p{N}]+",
 #: Characters after which an unfinished unit is encoded before its end is known.
 WINDOW = 1 << 14
 #: Units remembered with their tokens, and the longest of them.
-REMEMBERED, REMEMBERED_CHARS = 600_000, 64
+REMEMBERED, REMEMBERED_CHARS = 400_000, 64
 
 
 def byte_alphabet() -> list[str]:
@@ -90,6 +91,7 @@ class StreamingEncoder:
         self.vocabulary = vocabulary
         self.window = max(window, 4 * vocabulary.lookahead)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.tail = ""
         self.run = None  # the class of an unfinished run whose first tokens are out already
         self.symbols = ""  # the rest of that run, as byte symbols
@@ -111,17 +113,18 @@ class StreamingEncoder:
     def _units(self, text: str) -> bytes:
         """Encode text that ends where a unit ends, each different unit once."""
         known, units = self.known, UNIT.findall(text)
-        if len(known) > REMEMBERED:
-            known.clear()
-        out = []
-        for unit in units:
-            ids = known.get(unit)
-            if ids is None:
-                ids = self._unit(unit)
-                if len(unit) <= REMEMBERED_CHARS:
-                    known[unit] = ids
-            out.append(ids)
-        return b"".join(out)
+        if len(known) > REMEMBERED:  # frequent units come back from the older half
+            self.older, self.known = known, {}
+            known = self.known
+        ids = list(map(known.get, units))
+        if None in ids:
+            for i, found in enumerate(ids):
+                if found is None:
+                    unit = units[i]
+                    ids[i] = found = known.get(unit) or self.older.get(unit) or self._unit(unit)
+                    if len(unit) <= REMEMBERED_CHARS:
+                        known[unit] = found
+        return b"".join(ids)
 
     def _unit(self, unit: str) -> bytes:
         """Encode one unit with the tokenizers library: its merges alone where the unit is free
@@ -131,7 +134,7 @@ class StreamingEncoder:
                 return np.array(self.vocabulary.tokenizer.encode(unit, add_special_tokens=False).ids, "<i4").tobytes()
         parts = PRETOKEN.findall(unit)
         if len(parts) > 1:
-            return b"".join([self.known.get(part) or self._merged(part) for part in parts])
+            return b"".join([self.known.get(part) or self.older.get(part) or self._merged(part) for part in parts])
         return self._merged(unit)
 
     def _merged(self, pretoken: str) -> bytes:
@@ -235,10 +238,21 @@ class StreamingDecoder:
         return self.text.decode(self.data[place].tobytes(), final)
 
 
-def read_vocabulary(path: str) -> str:
-    """The text of a tokenizer file. It is a few megabytes and travels with the tasks, so that
-    executors need no file of their own."""
-    return Path(path).read_text(encoding="utf-8")
+def share_vocabulary(spark: SparkSession, path: str) -> Broadcast:
+    """Send a tokenizer file to the workers. It is a few megabytes and travels with the tasks, so
+    that executors need no file of their own."""
+    return spark.sparkContext.broadcast({"spec": Path(path).read_text(encoding="utf-8")})
+
+
+def worker_encoder(shared: Broadcast) -> StreamingEncoder:
+    """This worker's encoder. A worker keeps a broadcast value from task to task, and with it the
+    encoder and the units that it remembers."""
+    kept = shared.value
+    if "encoder" not in kept:
+        kept["encoder"] = StreamingEncoder(Vocabulary(kept["spec"]))
+    encoder = kept["encoder"]
+    encoder.tail, encoder.run, encoder.symbols = "", None, ""  # a failed task may have left some
+    return encoder
 
 
 def encode_texts(docs: DataFrame, tokenizer: str, end_id: int | None = None, text: str = "text") -> DataFrame:
@@ -247,21 +261,21 @@ def encode_texts(docs: DataFrame, tokenizer: str, end_id: int | None = None, tex
     ``tokenizer`` is the path of a byte-level BPE file of the tokenizers library; ``end_id`` is
     added after each text. A null text counts as empty.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer))
+    shared = share_vocabulary(docs.sparkSession, tokenizer)
     end = b"" if end_id is None else int(end_id).to_bytes(4, "little")
 
     def make():
-        encoder = StreamingEncoder(Vocabulary(shared.value))
+        encoder = worker_encoder(shared)
 
         def compute(texts: pa.Array) -> list:
-            return [[b"".join(_encoded(encoder, t.as_py() or "")) + end for t in texts]]
+            return [[b"".join(encode_pieces(encoder, t.as_py() or "")) + end for t in texts]]
 
         return compute
 
     return append_columns(docs, "ids binary", make, text)
 
 
-def _encoded(encoder: StreamingEncoder, text: str, piece: int = 1 << 18):
+def encode_pieces(encoder: StreamingEncoder, text: str, piece: int = 1 << 18):
     for at in range(0, len(text), piece):
         yield encoder.push(text[at:at + piece])
     yield encoder.finish()
@@ -274,11 +288,11 @@ def round_trip(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame
     Ids are decoded and hashed as they come, so a very long text takes no more memory for its
     tokens than a short one. A null text counts as empty; an empty text has no tokens.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer))
+    shared = share_vocabulary(docs.sparkSession, tokenizer)
 
     def make():
-        vocabulary = Vocabulary(shared.value)
-        encoder = StreamingEncoder(vocabulary)
+        encoder = worker_encoder(shared)
+        vocabulary = encoder.vocabulary
         decoder = StreamingDecoder(vocabulary)
         decimal = [f"{i}," for i in range(len(vocabulary.token_bytes))]
 
@@ -286,7 +300,7 @@ def round_trip(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame
             counts, ids_hash, text_hash = [], [], []
             for t in texts:
                 n, comma, of_ids, of_text = 0, False, sha256(), sha256()
-                for ids in _encoded(encoder, t.as_py() or ""):
+                for ids in encode_pieces(encoder, t.as_py() or ""):
                     of_text.update(decoder.push(ids).encode())
                     if ids:
                         listed = "".join(map(decimal.__getitem__, np.frombuffer(ids, "<i4").tolist()))

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
-from trafficlens.llm.bpe import StreamingEncoder, Vocabulary, _encoded, read_vocabulary
+from trafficlens.llm.bpe import encode_pieces, share_vocabulary, worker_encoder
 
 STRIPE_BYTES = 16 << 20
 ROWS_IN_INDEX = 1000
@@ -27,7 +27,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, f
     null keys come first. ``end_id`` follows the ids of each text; a null text is only that.
     The texts are dealt out before they are encoded, as they are smaller than their ids.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer))
+    shared = share_vocabulary(docs.sparkSession, tokenizer)
     end = int(end_id).to_bytes(4, "little")
     dealt = (docs.select(F.col(key), F.col(text).alias("_text")).repartitionByRange(files, key)
              .withColumn("file_no", F.spark_partition_id()).sortWithinPartitions(key))
@@ -35,11 +35,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, f
                            T.StructField("ids", T.ArrayType(T.IntegerType(), False))])
 
     def encode(batches):
-        encoder = StreamingEncoder(Vocabulary(shared.value))
+        encoder = worker_encoder(shared)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
-                made = [b"".join(_encoded(encoder, t.as_py() or "")) + end for t in part.column(1)]
+                made = [b"".join(encode_pieces(encoder, t.as_py() or "")) + end for t in part.column(1)]
                 offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in made])]).astype(np.int32)
                 values = pa.array(np.frombuffer(b"".join(made), "<i4"))
                 ids = pa.ListArray.from_arrays(
