@@ -3,7 +3,8 @@ the truthiness rules of the account and scoring routes.
 
 Parsing uses ``try_parse_json`` (JVM side, no Python), once per text into a staged
 column. A duplicated key keeps its last value. The parser stops after the first
-complete value, so a text is also required to end where that value ends.
+complete value, so a text is parsed as the first element of an array whose second
+element is the text's own hash: only a text that is one whole value leaves both in place.
 
 Each helper uses its input only once or twice: Catalyst may inline a staged column
 into every use when it pushes filters down, and small expressions keep the generated
@@ -18,10 +19,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 # from JSON text is numeric (BIGINT, DECIMAL, DOUBLE).
 _KINDS = {"OB": "object", "AR": "array", "VO": "null", "BO": "boolean", "ST": "string"}
 
-# A text ends where its first JSON value ends: the schema prefix and the last
-# non-space character agree.
-_ENDS_RIGHT = r'^(OB\}|AR\]|ST"|BOe|VOl|(BI|DE|DO|FL)[0-9])$'
-
 # JSON texts of falsy values: null, "", false, [], {} and numeric zero.
 _FALSY = r'^(null|""|false|\[\]|\{\}|-?0(\.0*)?([eE][+-]?[0-9]+)?)$'
 
@@ -32,13 +29,13 @@ def _kind_map() -> Column:
 
 def with_parsed(df: DataFrame, src: str, out: str) -> DataFrame:
     """Add ``out``: the VARIANT of JSON text column ``src``, or SQL null when the text
-    is not exactly one JSON value."""
-    raw = f"{out}__raw"
-    df = df.withColumn(raw, F.try_parse_json(F.col(src)))
-    last = F.substring(F.rtrim(F.col(src)), -1, 1)
-    tag = F.concat(F.substring(F.schema_of_variant(F.col(raw)), 1, 2), last)
-    ok = F.coalesce(tag.rlike(_ENDS_RIGHT), F.lit(False))
-    return df.withColumn(out, F.when(ok, F.col(raw))).drop(raw)
+    is not exactly one JSON value, with white space around it or not."""
+    raw, mark = f"{out}__raw", f"{out}__mark"
+    df = df.withColumn(mark, F.sha2(F.col(src), 256)).withColumn(
+        raw, F.try_parse_json(F.concat(F.lit("["), F.col(src), F.lit(',"'), F.col(mark), F.lit('"]'))))
+    whole = (F.try_variant_get(F.col(raw), "$[1]", "string") == F.col(mark)) \
+        & F.variant_get(F.col(raw), "$[2]", "variant").isNull()
+    return df.withColumn(out, F.when(whole, F.variant_get(F.col(raw), "$[0]", "variant"))).drop(raw, mark)
 
 
 def kind(v: Column) -> Column:

@@ -32,7 +32,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F, types as T
 
 BLOCK_SLOTS = 64
@@ -103,7 +102,7 @@ def _i64_list(rows: list[np.ndarray]) -> pa.Array:
     if not rows:
         return pa.array([], type=pa.list_(pa.int64()))
     lengths = np.fromiter((len(r) for r in rows), dtype=np.int64, count=len(rows))
-    offsets = np.zeros(len(rows) + 1, dtype=np.int32)
+    offsets = np.zeros(len(rows) + 1, dtype=np.int64)  # too large for a batch: an error below
     np.cumsum(lengths, out=offsets[1:])
     values = np.concatenate(rows) if lengths.sum() else _EMPTY
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, pa.int64()))
@@ -349,18 +348,18 @@ def slot_anchors(points: DataFrame, keys: list[str], ts_col: str, width_us: int,
     else:
         slots = pts.groupBy(*keys, "slot").agg(F.array_sort(F.collect_set("off")).alias("offs"))
     slots = slots.withColumn("blk", F.floor(F.col("slot") / F.lit(BLOCK_SLOTS)).cast("long"))
-    # The slot table is read twice (to compose block functions, then to evaluate
-    # slots); it is persisted (memory, spilling to disk) so its shuffle runs once. A
-    # lost executor's blocks are recomputed from lineage.
+    # The slot table is read twice, to compose block functions and to evaluate slots. Both
+    # uses read the same columns, so that its shuffle runs once and is reused. It isn't
+    # persisted: a cached table would outlive the job and hide files added later.
     slots = (slots.where(F.col("slot").isNotNull() & F.col("blk").isNotNull())
-             .repartition(parts, *keys, "blk").persist(StorageLevel.MEMORY_AND_DISK))
+             .repartition(parts, *keys, "blk"))
 
     key_fields = [points.schema[k] for k in keys]
     arr = T.ArrayType(T.LongType())
     block_schema = T.StructType(key_fields + [
         T.StructField("blk", T.LongType()), T.StructField("breaks", arr),
         T.StructField("outs", arr), T.StructField("cnts", arr), T.StructField("lasts", arr)])
-    blocks = (slots.select(*keys, "blk", "slot", "offs")
+    blocks = (slots.select(*keys, "blk", "slot", "offs", *(["ties"] if tie_col else []))
               .sortWithinPartitions(*keys, "blk", "slot")
               .mapInArrow(_block_functions(keys, width_us), block_schema))
 

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 INGEST_REASONS = ["unknown_sensor", "bad_timestamp", "bad_address", "bad_port", "bad_size",
                   "bad_flags", "bad_sequence", "bad_window"]
 
-WALL_CLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-IPV4_PATTERN = r"^(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})$"
+WALL_CLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+IPV4_PATTERN = r"^(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})\z"
 
 
 def valid_wall_clock(c: Column) -> Column:

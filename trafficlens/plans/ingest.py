@@ -39,10 +39,10 @@ def run_packet_ingest(spark: SparkSession, root: str, out_dir: str) -> dict:
         "date", F.to_date(F.timestamp_micros(F.col("ts_us")))).write.mode("overwrite").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     (staged.where(F.col("reason").isNull()).select(*PACKET_COLUMNS, "date")
-     .repartition("sensor_id", "date")
-     .write.mode("overwrite").partitionBy("sensor_id", "date").parquet(f"{out_dir}/clean"))
+     .repartition("sensor_id", "date", F.hour(F.timestamp_micros(F.col("ts_us"))))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("sensor_id", "date").parquet(f"{out_dir}/clean"))
     (staged.where(F.col("reason").isNotNull()).select(*PACKET_COLUMNS, "reason")
-     .write.mode("overwrite").partitionBy("reason").parquet(f"{out_dir}/quarantine"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("reason").parquet(f"{out_dir}/quarantine"))
     read = read_table(spark, root, "packet_log").count()
     counts = staged.agg(F.count(F.lit(1)).alias("packets"),
                         F.count_if(F.col("reason").isNotNull()).alias("quarantined")).first()

@@ -98,11 +98,10 @@ def attacker_targets(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("rule") == "HighSynRate").alias("syn_alerts"),
         F.min("ts_us").alias("first_alert_us"), F.max("ts_us").alias("last_alert_us"))
     p = detection.distinct_packets(spark, root, ["packet_id", "sensor_id", "src_ip", "dst_ip", "dst_port"])
-    p = p.join(per_alerts.select("sensor_id", "src_ip"), ["sensor_id", "src_ip"], "left_semi")
-    touched = p.groupBy("sensor_id", "src_ip").agg(
+    told = ["flood_alerts", "scan_alerts", "syn_alerts", "first_alert_us", "last_alert_us"]
+    return p.join(per_alerts, ["sensor_id", "src_ip"]).groupBy("sensor_id", "src_ip", *told).agg(
         F.count(F.lit(1)).alias("packets"), F.count_distinct("dst_ip").alias("dst_hosts"),
-        F.count_distinct("dst_port").alias("dst_ports"))
-    return touched.join(per_alerts, ["sensor_id", "src_ip"]).select(
+        F.count_distinct("dst_port").alias("dst_ports")).select(
         "sensor_id", "src_ip", "packets", "dst_hosts", "dst_ports", "flood_alerts",
         "scan_alerts", "syn_alerts", "first_alert_us", "last_alert_us")
 

@@ -44,13 +44,16 @@ def build_session(app_name: str = "trafficlens", master: str | None = None,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the setting is absent (a local test session) a fresh private folder is
-    created and recorded in the session, so later calls agree.
+    When the setting is absent, a local session gets a fresh private folder, recorded in the
+    session so that later calls agree. On a cluster that is an error: executors could not see
+    a folder of the driver's machine.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir() or None
     if not value:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         value = tempfile.mkdtemp(prefix="trafficlens-ckpt-")
         spark.conf.set("spark.checkpoint.dir", value)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import struct
 from collections.abc import Iterator
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
@@ -28,12 +29,10 @@ RECORD_SCHEMA = T.StructType([
 
 
 def _split(root: str):
-    prefix = root.rstrip("/") + "/"
+    prefix = urlsplit(root).path.rstrip("/") + "/"
 
     def rel(path: str) -> str:
-        p = path.split(":", 1)[1] if path.startswith("file:") else path
-        i = p.find(prefix)
-        return p[i + len(prefix):] if i >= 0 else os.path.basename(p)
+        return unquote(urlsplit(path).path).removeprefix(prefix)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rb in batches:
@@ -84,7 +83,7 @@ def scan_capture_files(spark: SparkSession, root: str) -> DataFrame:
     ``error`` set on rows that report a file or record problem instead."""
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
              .select("path", "content"))
-    return files.mapInArrow(_split(os.path.abspath(root)), RECORD_SCHEMA)
+    return files.mapInArrow(_split(root if urlsplit(root).scheme else os.path.abspath(root)), RECORD_SCHEMA)
 
 
 def capture_records(spark: SparkSession, root: str) -> DataFrame:

@@ -118,13 +118,13 @@ class DetectStream:
 def run_detect_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                       files_per_batch: int = 1, delay_us: int = DELAY_US) -> DetectStream:
     """Run the detection stream over the packet files under ``source_dir`` until all
-    available input is processed, then close it. Rerunning with the same
-    ``checkpoint`` resumes where it stopped."""
+    available input is processed. Rerunning with the same ``checkpoint`` resumes where it
+    stopped. Call ``finish`` on the returned job once the input has ended for good: it
+    judges the last rows, which until then wait for late ones."""
     job = DetectStream(spark, out_dir, delay_us)
     stream = (spark.readStream.schema(TABLES["packet_log"])
               .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
     q = (stream.writeStream.foreachBatch(lambda df, bid: job.step(df, bid))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
-    job.finish()
     return job

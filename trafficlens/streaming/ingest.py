@@ -55,8 +55,8 @@ class PacketIngestStream:
 
 
 class CaptureDecodeStream:
-    """Decode capture files as they land. A capture file read again adds nothing:
-    files already decoded are remembered and skipped."""
+    """Decode capture files as they land. Frames already decoded are remembered and skipped, so
+    a file read again adds nothing, and one that spans micro-batches loses nothing."""
 
     def __init__(self, spark: SparkSession, out_dir: str):
         self.spark = spark
@@ -65,15 +65,15 @@ class CaptureDecodeStream:
 
     def step(self, batch: DataFrame, batch_id: int) -> None:
         prepare(self.spark)
-        done = self.state.read(batch_id, "files", self.spark.createDataFrame([], "capture_file string"))
-        fresh = (batch.join(done, "capture_file", "left_anti").dropDuplicates(["frame_id"])
+        done = self.state.read(batch_id, "frames", self.spark.createDataFrame([], "frame_id long"))
+        fresh = (batch.join(done, "frame_id", "left_anti").dropDuplicates(["frame_id"])
                  .drop("_pos"))
         c = decode.classify_frames(fresh).cache()
         write_output(c.where(F.col("reason").isNull()).select(*decode.DECODED_COLUMNS),
                      f"{self.out}/packets", batch_id)
         write_output(c.where(F.col("reason").isNotNull()).select("frame_id", "sensor_id", "capture_file", "reason"),
                      f"{self.out}/rejects", batch_id)
-        self.state.write(batch_id, {"files": done.unionByName(fresh.select("capture_file").distinct())})
+        self.state.write(batch_id, {"frames": done.unionByName(fresh.select("frame_id"))})
         c.unpersist()
 
     def packets(self) -> DataFrame:

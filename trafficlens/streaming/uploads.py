@@ -102,7 +102,8 @@ class UploadScoringStream:
 
 def run_upload_scoring_stream(spark: SparkSession, uploads_dir: str, replies_dir: str, accounts: DataFrame,
                               out_dir: str, checkpoint: str, files_per_batch: int = 1) -> UploadScoringStream:
-    """Score every available upload and reply file; rerun to resume."""
+    """Score every available upload and reply file; rerun to resume. Call
+    ``finish`` on the returned job once the input has ended for good."""
     job = UploadScoringStream(spark, out_dir, accounts)
     up = spark.readStream.schema(TABLES["uploads"]).option("maxFilesPerTrigger", files_per_batch).parquet(uploads_dir)
     rp = (spark.readStream.schema(TABLES["model_replies"]).option("maxFilesPerTrigger", files_per_batch)
@@ -180,7 +181,8 @@ class ResultCacheStream:
 
 def run_result_cache_stream(spark: SparkSession, reads_dir: str, writes_dir: str, out_dir: str,
                             checkpoint: str, files_per_batch: int = 1) -> ResultCacheStream:
-    """Answer every available read against the write log stream; rerun to resume."""
+    """Answer every available read against the write log stream; rerun to resume. Call
+    ``finish`` on the returned job once the input has ended for good."""
     job = ResultCacheStream(spark, out_dir)
     rd = spark.readStream.schema(TABLES["result_reads"]).option("maxFilesPerTrigger", files_per_batch).parquet(reads_dir)
     wr = (spark.readStream.schema(WRITE_SCHEMA + ", micro_batch long").option("maxFilesPerTrigger", files_per_batch)
@@ -190,5 +192,4 @@ def run_result_cache_stream(spark: SparkSession, reads_dir: str, writes_dir: str
     q = (both.writeStream.foreachBatch(lambda df, bid: job.step(df, bid))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
-    job.finish()
     return job
