@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from conftest import data_dir
 from llm.corpus_rows import documents, made_up_texts
@@ -42,9 +44,16 @@ def test_without_labels_and_with_odd_rows(spark):
 
 
 def test_named_groups_do_not_raise_the_score(spark):
-    rows = [(i, f"you idiot number {i} women are here" if i % 2 else f"a calm note {i} about the garden") for i in range(200)]
+    """In these made-up texts an insult makes a text toxic, and most toxic texts name a group."""
+    rng, filler = random.Random(3), ["garden", "river", "lamp", "table", "green", "walk", "letter", "music"]
+    rows = []
+    for i in range(400):
+        toxic = i % 2
+        words = [*rng.choices(filler, k=5), *["idiot"] * toxic, *["women"] * (rng.random() < (0.8 if toxic else 0.1))]
+        rows.append((i, " ".join(rng.sample(words, len(words)))))
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic"))
     model = toxicity.fit_toxicity(docs, labels, F.lit(True))
-    judged = toxicity.score_toxicity(documents(spark, ["women met in the garden", "you idiot"]), model).orderBy("doc_id").collect()
-    assert judged[0].score < 0.5 < judged[1].score
+    texts = ["women walk river garden", "men walk river garden", "walk river garden", "idiot walk river garden"]
+    women, men, nobody, insult = (r.score for r in toxicity.score_toxicity(documents(spark, texts), model).orderBy("doc_id").collect())
+    assert max(women, men, nobody) < 0.5 < insult and abs(women - men) < 0.1

@@ -32,7 +32,7 @@ IDENTITY_TERMS = [
 #: words with endings.
 STEMS = (4, 5, 6, 7, 8)
 #: Labelled documents used for fitting, and features that may get a weight.
-SAMPLE_DOCUMENTS, FEATURES = 8000, 3000
+SAMPLE_DOCUMENTS, FEATURES = 8000, 1500
 ACCEPT = 0.5
 
 
@@ -109,7 +109,7 @@ def choose_features(parts: list[np.ndarray], label: np.ndarray, most: int) -> np
 
 def fit_counterfactual(parts: list[np.ndarray], swapped: list[np.ndarray], label: np.ndarray,
                        most: int = FEATURES, fairness: float = 1.0, sparsity: float = 3e-4,
-                       steps: int = 600) -> ToxicityModel:
+                       steps: int = 300) -> ToxicityModel:
     """Logistic regression on the presence of features, with two penalties: the squared change
     of a text's score (before the logistic curve) once its named groups are swapped, and the sum
     of absolute weights, which leaves only features that are needed. Accelerated proximal
