@@ -7,6 +7,7 @@ import codecs
 import json
 import re
 import struct
+from collections.abc import Callable
 from hashlib import sha256
 from pathlib import Path
 
@@ -82,6 +83,27 @@ class Vocabulary:
         return text.encode().decode("latin-1").translate(self.alphabet)
 
 
+class UnitMemory(dict):
+    """Token ids of units. A missing unit is encoded when it is asked for; once the memory is full,
+    only units that are asked for again stay in it."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode = encode
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, unit: str) -> bytes:
+        ids = self.older.get(unit) or self.encode(unit)
+        if len(unit) <= REMEMBERED_CHARS:
+            self[unit] = ids
+        return ids
+
+    def make_room(self) -> None:
+        if len(self) > REMEMBERED:
+            self.older = dict(self)
+            self.clear()
+
+
 class StreamingEncoder:
     """Feed text with ``push`` and end it with ``finish``; both return the ids that are settled,
     as little-endian 32-bit integers. Equal to encoding the whole text at once. What it holds is
@@ -90,8 +112,7 @@ class StreamingEncoder:
     def __init__(self, vocabulary: Vocabulary, window: int = WINDOW):
         self.vocabulary = vocabulary
         self.window = max(window, 4 * vocabulary.lookahead)
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.known = UnitMemory(self._unit)
         self.tail = ""
         self.run = None  # the class of an unfinished run whose first tokens are out already
         self.symbols = ""  # the rest of that run, as byte symbols
@@ -112,19 +133,8 @@ class StreamingEncoder:
 
     def _units(self, text: str) -> bytes:
         """Encode text that ends where a unit ends, each different unit once."""
-        known, units = self.known, UNIT.findall(text)
-        if len(known) > REMEMBERED:  # frequent units come back from the older half
-            self.older, self.known = known, {}
-            known = self.known
-        ids = list(map(known.get, units))
-        if None in ids:
-            for i, found in enumerate(ids):
-                if found is None:
-                    unit = units[i]
-                    ids[i] = found = known.get(unit) or self.older.get(unit) or self._unit(unit)
-                    if len(unit) <= REMEMBERED_CHARS:
-                        known[unit] = found
-        return b"".join(ids)
+        self.known.make_room()
+        return b"".join(map(self.known.__getitem__, UNIT.findall(text)))
 
     def _unit(self, unit: str) -> bytes:
         """Encode one unit with the tokenizers library: its merges alone where the unit is free
@@ -134,7 +144,8 @@ class StreamingEncoder:
                 return np.array(self.vocabulary.tokenizer.encode(unit, add_special_tokens=False).ids, "<i4").tobytes()
         parts = PRETOKEN.findall(unit)
         if len(parts) > 1:
-            return b"".join([self.known.get(part) or self.older.get(part) or self._merged(part) for part in parts])
+            known, older = self.known, self.known.older
+            return b"".join([known.get(part) or older.get(part) or self._merged(part) for part in parts])
         return self._merged(unit)
 
     def _merged(self, pretoken: str) -> bytes:
