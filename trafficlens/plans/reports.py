@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from trafficlens.operators import detect
 from trafficlens.operators.graph import connected_components
-from trafficlens.operators.sessions import prior_running_max, sessionize
+from trafficlens.operators.sessions import number_sessions, prior_running_max
 from trafficlens.plans import accounts, batches, detection, results, uploads
 from trafficlens.schema import PACKET_FIELDS
 from trafficlens.sources.tables import read_table
@@ -39,20 +39,28 @@ def alert_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def alert_incidents(spark: SparkSession, root: str, gap_us: int = 60_000_000) -> DataFrame:
-    """Each source's alerts merged into incidents split by quiet gaps over a minute."""
-    a = detection.source_alerts(spark, root)
+    """Each source's alerts merged into incidents split by quiet gaps over a minute.
+
+    Alerts are first summed up over stretches of one gap, which no incident border can cut, so
+    detection runs once and only the small table of stretches is put in order."""
     keys = ["sensor_id", "src_ip"]
-    s = sessionize(a, keys, "ts_us", gap_us, "incident_no")
 
     def peak(metric):
         return F.coalesce(F.max(F.when(F.col("metric") == metric, F.col("value"))), F.lit(0)).cast("long")
 
-    return s.groupBy(*keys, "incident_no").agg(
+    stretches = detection.source_alerts(spark, root).groupBy(
+        *keys, F.floor(F.col("ts_us") / F.lit(gap_us)).alias("stretch")).agg(
         F.min("ts_us").alias("start_us"), F.max("ts_us").alias("end_us"),
-        F.count_distinct("packet_id").alias("alerted_packets"),
-        F.sort_array(F.collect_set("rule")).alias("rules"),
+        F.count_distinct("packet_id").alias("alerted_packets"), F.collect_set("rule").alias("rules"),
         peak("PacketsPerSecond").alias("max_packets"), peak("UniquePorts").alias("max_ports"),
         peak("SynCount").alias("max_syn"))
+    numbered = number_sessions(stretches, keys, "start_us", "end_us", gap_us, "incident_no")
+    return numbered.groupBy(*keys, "incident_no").agg(
+        F.min("start_us").alias("start_us"), F.max("end_us").alias("end_us"),
+        F.sum("alerted_packets").alias("alerted_packets"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("rules")))).alias("rules"),
+        F.max("max_packets").alias("max_packets"), F.max("max_ports").alias("max_ports"),
+        F.max("max_syn").alias("max_syn"))
 
 
 def top_talkers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from trafficlens.operators import detect, uploads as U
 from trafficlens.schema import PACKET_FIELDS
-from trafficlens.sources.tables import read_table
+from trafficlens.sources.tables import append_new, read_table
 
 
 def validated(spark: SparkSession, root: str) -> DataFrame:
@@ -42,6 +42,12 @@ def write_result_log(log: DataFrame, path: str) -> None:
     log.withColumn("day", day).write.mode("append").partitionBy("day").parquet(path)
 
 
+def write_upload_statuses(spark: SparkSession, root: str, path: str) -> None:
+    """Append the status of every upload, rejected ones included, to the table at ``path``.
+    Uploads written before are left as they are."""
+    append_new(upload_validate(spark, root), path, "request_id")
+
+
 def _payload(spark: SparkSession, root: str) -> DataFrame:
     return U.payload_packets(read_table(spark, root, "uploads").dropDuplicates(["request_id"]))
 

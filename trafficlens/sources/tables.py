@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from trafficlens.schema import TABLES
@@ -28,14 +29,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
 
 
-class Tables:
-    """Lazy accessor: ``Tables(spark, root).packet_log`` reads that table."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in TABLES:
-            return read_table(self.spark, self.root, name)
-        raise AttributeError(name)
+def append_new(rows: DataFrame, path: str, key: str) -> None:
+    """Append the rows whose ``key`` the Parquet table at ``path`` doesn't hold yet, so that a job
+    can run again over old and new input. The first call makes the table. One writer at a time."""
+    spark = rows.sparkSession
+    try:
+        known = spark.read.schema(rows.schema).parquet(path).select(key)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        rows = rows.join(known, key, "left_anti").select(*rows.columns)
+    rows.write.mode("append").parquet(path)
