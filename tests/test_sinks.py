@@ -6,7 +6,7 @@ from __future__ import annotations
 from conftest import data_dir
 from pyspark.sql import functions as F
 
-from trafficlens.plans import batches, ingest, results
+from trafficlens.plans import alert_review, audit, batches, ingest, results
 
 
 def test_packet_ingest_rerun_is_idempotent(spark, tmp_path):
@@ -40,3 +40,20 @@ def test_result_table_keeps_newest_write(spark, tmp_path):
     results.merge_latest(spark, one, path)
     merged = {r["email"]: r["request_id"] for r in results.merge_latest(spark, two, path).collect()}
     assert merged == {"a": 3, "b": 2}
+
+
+def test_audit_log_holds_each_request_once(spark, tmp_path):
+    root, path = data_dir("sf0.001"), str(tmp_path / "audit")
+    audit.write_audit_log(spark, root, path)
+    once = spark.read.parquet(path).count()
+    audit.write_audit_log(spark, root, path)
+    log = spark.read.parquet(path)
+    assert once == log.count() == log.select("route", "request_id").distinct().count() > 0
+
+
+def test_changes_turn_the_first_report_into_the_corrected_one(spark, tmp_path):
+    root = data_dir("sf0.01")
+    corrected = alert_review.write_restated_alerts(spark, root, str(tmp_path / "alerts"))
+    want = alert_review.alert_report(spark, root)
+    assert spark.read.parquet(str(tmp_path / "alerts" / "changes")).count() > 0
+    assert sorted(map(tuple, corrected.collect())) == sorted(map(tuple, want.select(*corrected.columns).collect()))

@@ -29,7 +29,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
 
 
-def append_new(rows: DataFrame, path: str, key: str) -> None:
+def append_new(rows: DataFrame, path: str, key: str | list[str]) -> None:
     """Append the rows whose ``key`` the Parquet table at ``path`` doesn't hold yet, so that a job
     can run again over old and new input. The first call makes the table. One writer at a time."""
     spark = rows.sparkSession
