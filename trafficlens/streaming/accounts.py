@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from trafficlens.operators import accounts as A
-from trafficlens.schema import TABLES
 from trafficlens.sources.tables import prepare
+from trafficlens.streaming.source import new_rows, run_available
 from trafficlens.streaming.state import BatchState, read_output, write_output
 
 LIVE_SCHEMA = "email string, ts_us long, code_auth_id long, code string"
@@ -72,9 +72,5 @@ def run_code_lifecycle_stream(spark: SparkSession, source_dir: str, accounts: Da
                               checkpoint: str, files_per_batch: int = 1) -> CodeLifecycleStream:
     """Replay every available request file under ``source_dir``; rerun to resume."""
     job = CodeLifecycleStream(spark, out_dir, accounts)
-    s = (spark.readStream.schema(TABLES["auth_requests"]).option("maxFilesPerTrigger", files_per_batch)
-         .parquet(source_dir))
-    q = (s.writeStream.foreachBatch(job.step).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+    run_available(new_rows(spark, "auth_requests", source_dir, "auth_id", files_per_batch), job.step, checkpoint)
     return job

@@ -17,10 +17,10 @@ from trafficlens.operators import detect
 from trafficlens.operators.sessions import prior_running_max
 from trafficlens.schema import TABLES
 from trafficlens.sources.tables import prepare
+from trafficlens.streaming.source import new_rows, run_available
 from trafficlens.streaming.state import BatchState, read_output, write_output
 
 DELAY_US = 120_000_000
-SEEN_RETENTION_US = 3 * 3_600_000_000
 ROW_COLUMNS = ["packet_id", "sensor_id", "src_ip", "ts_us", "sent_us", "dst_ip", "dst_port", "tcp_flags"]
 
 
@@ -43,7 +43,8 @@ def split_late(rows: DataFrame, prev_max, delay_us: int) -> DataFrame:
 
 class DetectStream:
     """The micro-batch step of the continuous detection job, writing under
-    ``out_dir``: ``alerts/``, ``late/`` (late rows per sensor) and ``state/``."""
+    ``out_dir``: ``alerts/``, ``late/`` (late rows per sensor) and ``state/``. Each packet
+    may come once only, as from :func:`new_rows`."""
 
     def __init__(self, spark: SparkSession, out_dir: str, delay_us: int = DELAY_US):
         self.spark = spark
@@ -55,16 +56,13 @@ class DetectStream:
         s = self.spark
         buffer = self.state.read(batch_id, "buffer", _empty(s, ROW_COLUMNS))
         window = self.state.read(batch_id, "window", _empty(s, ROW_COLUMNS))
-        seen = self.state.read(batch_id, "seen", _empty(s, ["packet_id", "ts_us"]))
         meta = self.state.read(batch_id, "meta", s.createDataFrame([], "max_ts long"))
-        return buffer, window, seen, meta.agg(F.max("max_ts")).first()[0]
+        return buffer, window, meta.agg(F.max("max_ts")).first()[0]
 
     def step(self, batch: DataFrame, batch_id: int, final: bool = False) -> None:
         prepare(self.spark)
-        buffer, window, seen, prev_max = self._prev(batch_id)
-        rows = (batch.select(*ROW_COLUMNS).dropDuplicates(["packet_id"])
-                .join(seen.select("packet_id"), "packet_id", "left_anti"))
-        rows = split_late(rows, prev_max, self.delay).cache()
+        buffer, window, prev_max = self._prev(batch_id)
+        rows = split_late(batch.select(*ROW_COLUMNS), prev_max, self.delay).cache()
         late = rows.where(F.col("late")).groupBy("sensor_id").agg(F.count(F.lit(1)).alias("late_rows"))
         write_output(late, f"{self.out}/late", batch_id)
         new_max = rows.agg(F.max("ts_us")).first()[0]
@@ -88,14 +86,9 @@ class DetectStream:
             open_rows = open_rows.where(F.col("_last") + F.lit(detect.WINDOW_US) > F.lit(watermark))
         else:
             open_rows = open_rows.limit(0)
-        fresh = rows.select("packet_id", "ts_us")
-        kept_seen = seen.unionByName(fresh)
-        if cur_max is not None:
-            kept_seen = kept_seen.where(F.col("ts_us") >= F.lit(cur_max - SEEN_RETENTION_US))
         self.state.write(batch_id, {
             "buffer": keep.select(*ROW_COLUMNS),
             "window": open_rows.select(*ROW_COLUMNS),
-            "seen": kept_seen,
             "meta": self.spark.createDataFrame([(cur_max,)], "max_ts long"),
         })
         rows.unpersist()
@@ -122,9 +115,5 @@ def run_detect_stream(spark: SparkSession, source_dir: str, out_dir: str, checkp
     stopped. Call ``finish`` on the returned job once the input has ended for good: it
     judges the last rows, which until then wait for late ones."""
     job = DetectStream(spark, out_dir, delay_us)
-    stream = (spark.readStream.schema(TABLES["packet_log"])
-              .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
-    q = (stream.writeStream.foreachBatch(lambda df, bid: job.step(df, bid))
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
+    run_available(new_rows(spark, "packet_log", source_dir, "packet_id", files_per_batch), job.step, checkpoint)
     return job

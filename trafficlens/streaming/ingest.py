@@ -7,42 +7,33 @@ batch, so replays and restarts never add rows twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from trafficlens.operators import decode
 from trafficlens.operators.ingest import classify_packets
 from trafficlens.schema import TABLES
 from trafficlens.sources.tables import prepare
-from trafficlens.streaming.state import BatchState, exists, read_output, write_output
+from trafficlens.streaming.source import new_rows, run_available
+from trafficlens.streaming.state import exists, read_output, write_output
 
 PACKET_COLUMNS = TABLES["packet_log"].fieldNames()
-SEEN_RETENTION_US = 3 * 3_600_000_000
 
 
 class PacketIngestStream:
-    """Validate shipped rows, drop repeated deliveries (copies arrive up to an hour
-    after the first one; ids are remembered for three hours of send time) and write
-    clean and quarantined rows. No row is dropped as late."""
+    """Validate shipped rows and write clean and quarantined ones. Each packet may come once only,
+    as from :func:`new_rows`; no row is dropped as late."""
 
     def __init__(self, spark: SparkSession, out_dir: str, sensors: DataFrame):
         self.spark = spark
         self.out = out_dir.rstrip("/")
         self.sensors = sensors
-        self.state = BatchState(spark, self.out)
 
     def step(self, batch: DataFrame, batch_id: int) -> None:
         prepare(self.spark)
-        seen = self.state.read(batch_id, "seen", self.spark.createDataFrame([], "packet_id long, sent_us long"))
-        rows = classify_packets(batch, self.sensors).join(seen.select("packet_id"), "packet_id", "left_anti")
-        rows = rows.cache()
+        rows = classify_packets(batch, self.sensors).cache()
         write_output(rows.where(F.col("reason").isNull()).select(*PACKET_COLUMNS), f"{self.out}/clean", batch_id)
         write_output(rows.where(F.col("reason").isNotNull()).select(*PACKET_COLUMNS, "reason"),
                      f"{self.out}/quarantine", batch_id)
-        top = rows.agg(F.max("sent_us")).first()[0]
-        kept = seen.unionByName(rows.select("packet_id", "sent_us"))
-        if top is not None:
-            kept = kept.where(F.col("sent_us") >= F.lit(top - SEEN_RETENTION_US))
-        self.state.write(batch_id, {"seen": kept})
         rows.unpersist()
 
     def clean(self) -> DataFrame:
@@ -50,30 +41,25 @@ class PacketIngestStream:
         return read_output(self.spark, f"{self.out}/clean", schema).select(*PACKET_COLUMNS)
 
     def quarantine(self) -> DataFrame:
-        schema = TABLES["packet_log"].add("reason", "string")
+        schema = T.StructType([*TABLES["packet_log"].fields, T.StructField("reason", T.StringType())])
         return read_output(self.spark, f"{self.out}/quarantine", schema).select(*PACKET_COLUMNS, "reason")
 
 
 class CaptureDecodeStream:
-    """Decode capture files as they land. Frames already decoded are remembered and skipped, so
-    a file read again adds nothing, and one that spans micro-batches loses nothing."""
+    """Decode capture files as they land. Each frame may come once only, as from :func:`new_rows`:
+    a file read again then adds nothing, and one that spans micro-batches loses nothing."""
 
     def __init__(self, spark: SparkSession, out_dir: str):
         self.spark = spark
         self.out = out_dir.rstrip("/")
-        self.state = BatchState(spark, self.out)
 
     def step(self, batch: DataFrame, batch_id: int) -> None:
         prepare(self.spark)
-        done = self.state.read(batch_id, "frames", self.spark.createDataFrame([], "frame_id long"))
-        fresh = (batch.join(done, "frame_id", "left_anti").dropDuplicates(["frame_id"])
-                 .drop("_pos"))
-        c = decode.classify_frames(fresh).cache()
+        c = decode.classify_frames(batch).cache()
         write_output(c.where(F.col("reason").isNull()).select(*decode.DECODED_COLUMNS),
                      f"{self.out}/packets", batch_id)
         write_output(c.where(F.col("reason").isNotNull()).select("frame_id", "sensor_id", "capture_file", "reason"),
                      f"{self.out}/rejects", batch_id)
-        self.state.write(batch_id, {"frames": done.unionByName(fresh.select("frame_id"))})
         c.unpersist()
 
     def packets(self) -> DataFrame:
@@ -87,18 +73,11 @@ class CaptureDecodeStream:
             "frame_id", "sensor_id", "capture_file", "reason")
 
 
-def _run(spark: SparkSession, stream: DataFrame, step, checkpoint: str) -> None:
-    q = (stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-
-
 def run_packet_ingest_stream(spark: SparkSession, source_dir: str, sensors: DataFrame, out_dir: str,
                              checkpoint: str, files_per_batch: int = 1) -> PacketIngestStream:
     """Load every available packet file under ``source_dir``; rerun to resume."""
     job = PacketIngestStream(spark, out_dir, sensors)
-    s = spark.readStream.schema(TABLES["packet_log"]).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
-    _run(spark, s, job.step, checkpoint)
+    run_available(new_rows(spark, "packet_log", source_dir, "packet_id", files_per_batch), job.step, checkpoint)
     return job
 
 
@@ -106,8 +85,7 @@ def run_capture_decode_stream(spark: SparkSession, source_dir: str, out_dir: str
                               files_per_batch: int = 1) -> CaptureDecodeStream:
     """Decode every available frame file under ``source_dir``; rerun to resume."""
     job = CaptureDecodeStream(spark, out_dir)
-    s = spark.readStream.schema(TABLES["frames"]).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
-    _run(spark, s, job.step, checkpoint)
+    run_available(new_rows(spark, "frames", source_dir, "frame_id", files_per_batch), job.step, checkpoint)
     return job
 
 

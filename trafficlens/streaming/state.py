@@ -1,7 +1,7 @@
 """Versioned state for ``foreachBatch`` streaming jobs.
 
 A streaming job here is a Structured Streaming query whose micro-batches are handed
-to batch DataFrame operators. Carried state (buffered rows, open windows, seen ids,
+to batch DataFrame operators. Carried state (buffered rows, open windows,
 counters) is a set of small tables written once per micro-batch under
 ``<base>/state/<batch_id>/<name>``, followed by a commit marker. A micro-batch reads
 the newest committed version below its own id, so a replayed batch (after a failure
@@ -46,6 +46,7 @@ class BatchState:
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base.rstrip("/")
+        self.written: list[int] = []
 
     def _dir(self, batch_id: int) -> str:
         return f"{self.base}/state/{batch_id:013d}"
@@ -67,9 +68,15 @@ class BatchState:
         return self.spark.read.schema(empty.schema).parquet(path)
 
     def write(self, batch_id: int, tables: dict[str, DataFrame]) -> None:
+        """Commit the state after ``batch_id``. Of the versions that this object wrote, only the
+        last two stay: a replayed micro-batch needs the one before its own."""
         for name, df in tables.items():
             df.write.mode("overwrite").parquet(f"{self._dir(batch_id)}/{name}")
         touch(self.spark, f"{self._dir(batch_id)}/_COMMITTED")
+        self.written = [i for i in self.written if i != batch_id] + [batch_id]
+        while len(self.written) > 2:
+            fs, old = _fs(self.spark, self._dir(self.written.pop(0)))
+            fs.delete(old, True)
 
 
 def write_output(df: DataFrame, base: str, batch_id: int) -> None:

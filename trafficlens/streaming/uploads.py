@@ -19,9 +19,9 @@ from trafficlens.operators import results as R, uploads as U
 from trafficlens.plans.results import classify_reads
 from trafficlens.schema import TABLES
 from trafficlens.sources.tables import prepare
+from trafficlens.streaming.source import new_rows, run_available
 from trafficlens.streaming.state import BatchState, read_output, write_output
 
-SEEN_RETENTION_US = 3 * 3_600_000_000
 UPLOAD_COLS = TABLES["uploads"].fieldNames()
 REPLY_COLS = TABLES["model_replies"].fieldNames()
 WRITE_SCHEMA = ("request_id long, email string, write_us long, outcome string, http_status int, "
@@ -50,14 +50,12 @@ class UploadScoringStream:
     def step(self, batch: DataFrame, batch_id: int) -> None:
         prepare(self.spark)
         s = self.spark
-        seen = self.state.read(batch_id, "seen", s.createDataFrame([], "request_id long, received_us long"))
         waiting = self.state.read(batch_id, "waiting", s.createDataFrame([], "request_id long, email string"))
         replies_waiting = self.state.read(batch_id, "replies", self._empty(REPLY_COLS, "model_replies"))
         latest = self.state.read(batch_id, "latest", s.createDataFrame([], WRITE_SCHEMA))
         meta = self.state.read(batch_id, "meta", s.createDataFrame([], "max_received long, max_replied long"))
         prior = meta.agg(F.max("max_received"), F.max("max_replied")).first()
-        ups = (batch.where(F.col("kind") == "upload").select(*UPLOAD_COLS).dropDuplicates(["request_id"])
-               .join(seen.select("request_id"), "request_id", "left_anti"))
+        ups = batch.where(F.col("kind") == "upload").select(*UPLOAD_COLS)
         checked = U.validate_uploads(ups, self.accounts).cache()
         write_output(checked.select("request_id", "received_us", "api_key", "status", "user_row_id", "email"),
                      f"{self.out}/statuses", batch_id)
@@ -74,18 +72,17 @@ class UploadScoringStream:
             [(None, None, min(top_received, top_replied), PROGRESS, None, None)]
             if top_received is not None and top_replied is not None else [], WRITE_SCHEMA)
         write_output(writes.select(*WRITE_COLS).unionByName(progress), f"{self.out}/writes", batch_id)
-        all_seen = seen.unionByName(ups.select("request_id", "received_us"))
-        rejected = checked.where(F.col("status") != "accepted").select("request_id")
+        # No write will come for a request that was turned down, or for a further reply to one that
+        # has been answered, so their replies are let go whenever they arrive.
+        decided = read_output(s, f"{self.out}/statuses", "request_id long, status string")
+        rejected = decided.where(F.col("status") != "accepted").select("request_id")
+        answered = read_output(s, f"{self.out}/writes", WRITE_SCHEMA).select("request_id")
         still_waiting = accepted.join(writes.select("request_id"), "request_id", "left_anti")
-        replies_left = (reps.join(writes.select("request_id"), "request_id", "left_anti")
-                        .join(rejected, "request_id", "left_anti"))
+        replies_left = reps.join(answered, "request_id", "left_anti").join(rejected, "request_id", "left_anti")
         best = F.max_by(F.struct(*WRITE_COLS), F.struct("write_us", "request_id"))
         new_latest = (latest.unionByName(writes.select(*WRITE_COLS)).groupBy("email").agg(best.alias("_w"))
                       .select("_w.*"))
-        top = all_seen.agg(F.max("received_us")).first()[0]
-        if top is not None:
-            all_seen = all_seen.where(F.col("received_us") >= F.lit(top - SEEN_RETENTION_US))
-        self.state.write(batch_id, {"seen": all_seen, "waiting": still_waiting, "replies": replies_left,
+        self.state.write(batch_id, {"waiting": still_waiting, "replies": replies_left,
                                     "latest": new_latest, "meta": s.createDataFrame(
                                         [(top_received, top_replied)], "max_received long, max_replied long")})
         checked.unpersist()
@@ -102,15 +99,11 @@ class UploadScoringStream:
 
 def run_upload_scoring_stream(spark: SparkSession, uploads_dir: str, replies_dir: str, accounts: DataFrame,
                               out_dir: str, checkpoint: str, files_per_batch: int = 1) -> UploadScoringStream:
-    """Score every available upload and reply file; rerun to resume. Call
-    ``finish`` on the returned job once the input has ended for good."""
+    """Score every available upload and reply file; rerun to resume."""
     job = UploadScoringStream(spark, out_dir, accounts)
-    up = spark.readStream.schema(TABLES["uploads"]).option("maxFilesPerTrigger", files_per_batch).parquet(uploads_dir)
-    rp = (spark.readStream.schema(TABLES["model_replies"]).option("maxFilesPerTrigger", files_per_batch)
-          .parquet(replies_dir))
-    q = (tagged_union(up.select(*UPLOAD_COLS), rp.select(*REPLY_COLS)).writeStream.foreachBatch(job.step)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
+    up = new_rows(spark, "uploads", uploads_dir, "request_id", files_per_batch)
+    rp = new_rows(spark, "model_replies", replies_dir, "reply_id", files_per_batch)
+    run_available(tagged_union(up.select(*UPLOAD_COLS), rp.select(*REPLY_COLS)), job.step, checkpoint)
     return job
 
 
@@ -189,7 +182,5 @@ def run_result_cache_stream(spark: SparkSession, reads_dir: str, writes_dir: str
           .parquet(writes_dir).select(*WRITE_COLS))
     both = (rd.withColumn("kind", F.lit("read"))
             .unionByName(wr.withColumn("kind", F.lit("write")), allowMissingColumns=True))
-    q = (both.writeStream.foreachBatch(lambda df, bid: job.step(df, bid))
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
+    run_available(both, job.step, checkpoint)
     return job
