@@ -135,6 +135,16 @@ def test_licences(spark):
     assert [r.labels for r in licences.scan(near).orderBy("doc_id").collect()] == ["mit", "gpl,gpl-2.0"]
 
 
+def test_licences_of_repeated_documents(spark, monkeypatch):
+    """Each copy has the result of its text alone, also without an id."""
+    monkeypatch.setattr(licences, "COPIES_AT_ONCE", 2)
+    phrase, half = "under the MIT license", "permission is hereby granted free of charge to any person"
+    rows = [(1, phrase), (1, phrase), (1, half), (1, half), (None, phrase), (None, phrase), (None, phrase), (None, None), (2, half)]
+    got = licences.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_base, r.base_labels, r.labels) for r in got) == sorted(
+        (i or 0, len(words_of(t)), int(t == phrase), "mit" * (t == phrase), "mit" * (t == phrase)) for i, t in rows)
+
+
 def test_similar_vectors(spark):
     rng = np.random.default_rng(4)
     centres = rng.standard_normal((40, 24))

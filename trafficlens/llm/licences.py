@@ -39,6 +39,8 @@ DRIFT = 3
 #: A quotation may differ from its notice by one word for so many word pairs, so a short
 #: notice, which may differ from another by its version only, must be there in full.
 PAIRS_FOR_A_CHANGE = 10
+#: Rows made in one step for repeated documents.
+COPIES_AT_ONCE = 10_000
 #: Stands before the runs of each document, so that documents without a match keep a row.
 MARK = 0
 
@@ -71,14 +73,14 @@ def find_licences(docs: DataFrame, key: str = "doc_id", text: str = "text", phra
                   notices: dict[str, str] | None = None) -> DataFrame:
     """Verified quotations: one row for each document and quotation with ``key``, ``n_words``,
     ``template``, ``label``, ``notice``, ``first_word``, ``last_word`` (where it starts and
-    ends, from 0) and ``coverage``; and one row without a template for each document.
+    ends, from 0), ``coverage`` and ``copies``; and one row without a template for each document.
 
     Every run of two words is joined to the templates' runs. A match votes for its diagonal:
     the word where the template would begin. A phrase stands where all its runs vote for one
     diagonal. For a notice, neighbouring diagonals are merged, as changed words shift the
     rest, and the span is kept if it holds enough of the notice and isn't much longer than it.
-    Null and empty texts have no words and no quotations. Rows that repeat a key and its text
-    give one result.
+    Null and empty texts have no words and no quotations. Rows that repeat a key, or have none,
+    and have the same text are one document here, and ``copies`` counts them.
     """
     spark = docs.sparkSession
 
@@ -102,14 +104,16 @@ def find_licences(docs: DataFrame, key: str = "doc_id", text: str = "text", phra
     document = [key, "body", "n_words"]
     kind = ["template", "label", "grams", "notice"]
     lines = votes.groupBy(*document, *kind, (F.col("at") - F.col("place")).alias("diagonal")).agg(
-        F.count(F.lit(1)).alias("votes"), F.min("at").alias("low"), F.max("at").alias("high"))
+        F.count_distinct("at").alias("votes"), F.count(F.lit(1)).alias("rows"), F.min("at").alias("low"),
+        F.max("at").alias("high"))
     lines = lines.where(F.col("template").isNull() | (F.col("votes") == F.col("grams"))
                         | (F.col("notice") & (F.col("votes") > 1)))
     along = Window.partitionBy(*document, "template").orderBy("diagonal")
     opens = F.coalesce((F.col("diagonal") - F.lag("diagonal").over(along) > DRIFT) | ~F.col("notice"), F.lit(True))
     spans = lines.withColumn("opens", opens).withColumn("span", F.sum(F.col("opens").cast("int")).over(along))
     found = spans.groupBy(*document, *kind, "span").agg(
-        F.sum("votes").alias("votes"), F.min("low").cast("long").alias("first_word"),
+        F.sum("votes").alias("votes"), (F.sum("rows") / F.sum("votes")).cast("long").alias("copies"),
+        F.min("low").cast("long").alias("first_word"),
         (F.max("high") + GRAM - 1).cast("long").alias("last_word"))
     share = F.when(F.col("template").isNotNull(), F.least(F.col("votes") / F.col("grams"), F.lit(1.0)))
     length = F.col("last_word") - F.col("first_word") + 1
@@ -118,18 +122,22 @@ def find_licences(docs: DataFrame, key: str = "doc_id", text: str = "text", phra
     return found.where(F.col("template").isNull() | ~F.col("notice") | right).select(
         *document, "template", "label", "notice", F.when(F.col("template").isNotNull(), F.col("first_word"))
         .alias("first_word"), F.when(F.col("template").isNotNull(), F.col("last_word")).alias("last_word"),
-        share.alias("coverage"))
+        share.alias("coverage"), "copies")
 
 
 def scan(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row for each document: ``n_words``, ``n_base`` (places of the phrases), the smallest
-    and largest of their starts, ``base_labels`` (of the phrases), ``labels`` (of phrases and
-    notices) and ``score``: the largest share of a phrase or notice that a quotation holds."""
+    """One row for each row of ``docs``: ``n_words``, ``n_base`` (places of the phrases), the
+    smallest and largest of their starts, ``base_labels`` (of the phrases), ``labels`` (of phrases
+    and notices) and ``score``: the largest share of a phrase or notice that a quotation holds."""
     base = F.col("template").isNotNull() & ~F.col("notice")
     joined = [F.array_join(F.array_sort(F.collect_set(c)), ",") for c in (F.when(base, F.col("label")), F.col("label"))]
-    return find_licences(docs, key, text).groupBy(key, "body").agg(
+    found = find_licences(docs, key, text).groupBy(key, "body").agg(
         F.first("n_words").alias("n_words"), F.count_if(base).alias("n_base"),
         F.min(F.when(base, F.col("first_word"))).alias("first_word"),
         F.max(F.when(base, F.col("first_word"))).alias("last_word"),
         joined[0].alias("base_labels"), joined[1].alias("labels"),
-        F.coalesce(F.max("coverage"), F.lit(0.0)).alias("score")).drop("body")
+        F.coalesce(F.max("coverage"), F.lit(0.0)).alias("score"), F.max("copies").alias("copies"))
+    # Two steps, so that no list of copies gets long.
+    blocks = found.withColumn("start", F.explode(F.sequence(F.lit(1), F.col("copies"), F.lit(COPIES_AT_ONCE))))
+    last = F.least(F.col("start") + COPIES_AT_ONCE - 1, "copies")
+    return blocks.withColumn("copy", F.explode(F.sequence("start", last))).drop("body", "copies", "start", "copy")
