@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from conftest import data_dir
 from llm.corpus_rows import documents, made_up_texts
@@ -34,6 +35,13 @@ def test_mixed_text_names_both_languages(spark):
     assert set(found) == {"de", "fr"} and all(0.3 < x < 0.7 for x in found.values())
 
 
+def test_a_mixture_names_all_its_languages():
+    """Six made-up languages, each with a trigram of its own, in equal parts."""
+    chances = (np.eye(6) * 0.94 + 0.01).astype(np.float32)
+    shares = languages.LanguageModel(list("abcdef"), chances).mixture(np.full((1, 6), 500, np.float32))
+    assert np.allclose(shares, 1 / 6, atol=0.01)
+
+
 def test_without_labels_and_with_odd_rows(spark):
     docs, none = documents(spark), spark.createDataFrame([], "doc_id long, quality int, toxic int")
     n, always = len(made_up_texts()), F.lit(True)

@@ -59,7 +59,7 @@ class LanguageModel:
         shares = self._fit(counts, total, np.ones((len(counts), len(self.names)), np.float32))
         order = np.argsort(-shares, axis=1, kind="stable")
         best, cost = np.zeros_like(shares), np.full(len(counts), np.inf)
-        for size in range(1, min(len(self.names), 4) + 1):
+        for size in range(1, len(self.names) + 1):
             allowed = np.zeros_like(shares)
             np.put_along_axis(allowed, order[:, :size], 1, axis=1)
             fitted = self._fit(counts, total, allowed)
