@@ -42,6 +42,14 @@ def test_a_mixture_names_all_its_languages():
     assert np.allclose(shares, 1 / 6, atol=0.01)
 
 
+def test_languages_that_only_pay_together_are_found():
+    """In this made-up row a second language doesn't pay, but a second and a third do."""
+    chances = np.array([[27, 16, 52, 211, 693, 1], [5, 58, 73, 23, 166, 675], [3, 194, 71, 374, 349, 9],
+                        [1, 21, 198, 33, 421, 326]], np.float32) / 1000
+    shares = languages.LanguageModel(list("abcd"), chances).mixture(np.array([[4, 5, 9, 12, 6, 4]], np.float32))
+    assert np.flatnonzero(shares[0]).tolist() == [0, 2, 3]
+
+
 def test_without_labels_and_with_odd_rows(spark):
     docs, none = documents(spark), spark.createDataFrame([], "doc_id long, quality int, toxic int")
     n, always = len(made_up_texts()), F.lit(True)

@@ -52,25 +52,37 @@ class LanguageModel:
         """Each row's share of every language, zero for languages that are not in it.
 
         Expectation-maximisation fits the shares to all trigrams. Then the languages join in
-        the order of their shares for as long as a better likelihood pays for a further one, by
-        the Bayesian information criterion, and the shares are fitted anew to the set chosen.
+        the order of their shares, the shares are fitted anew to each set, and the set whose
+        likelihood pays best for its size, by the Bayesian information criterion, is chosen. A
+        row's search ends when no larger set can pay, whatever its shares.
         """
         total = np.maximum(counts.sum(1, keepdims=True), 1)
         shares = self._fit(counts, total, np.ones((len(counts), len(self.names)), np.float32))
         order = np.argsort(-shares, axis=1, kind="stable")
         best, cost = np.zeros_like(shares), np.full(len(counts), np.inf)
+        price, most = np.log(total[:, 0]), self._most_likely(counts, total, shares)
+        rows = np.arange(len(counts))
         for size in range(1, len(self.names) + 1):
-            allowed = np.zeros_like(shares)
-            np.put_along_axis(allowed, order[:, :size], 1, axis=1)
-            fitted = self._fit(counts, total, allowed)
-            likelihood = (counts * np.log(np.maximum(fitted @ self.chances, 1e-30))).sum(1)
-            now = size * np.log(total[:, 0]) - 2 * likelihood
-            better = now < cost
-            best[better], cost[better] = fitted[better], now[better]
-            if not better.any():
+            rows = rows[size * price[rows] - 2 * most[rows] < cost[rows]]
+            if not len(rows):
                 break
+            allowed = np.zeros((len(rows), len(self.names)), np.float32)
+            np.put_along_axis(allowed, order[rows, :size], 1, axis=1)
+            fitted = self._fit(counts[rows], total[rows], allowed)
+            now = size * price[rows] - 2 * self._likelihood(counts[rows], fitted)
+            better = now < cost[rows]
+            best[rows[better]], cost[rows[better]] = fitted[better], now[better]
         return best
 
+    def _likelihood(self, counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        return (counts * np.log(np.maximum(shares @ self.chances, 1e-30))).sum(1, dtype=np.float64)
+
+    def _most_likely(self, counts: np.ndarray, total: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        """A bound that no shares' log-likelihood exceeds: by Jensen's inequality, none gains more
+        on ``shares`` than the logarithm of the steepest language's mean ratio, per trigram."""
+        ratios = (counts / np.maximum(shares @ self.chances, 1e-30)) @ self.chances.T / total
+        return self._likelihood(counts, shares) + total[:, 0] * np.log(np.maximum(ratios.max(1), 1)) + 0.01
+
     def _fit(self, counts: np.ndarray, total: np.ndarray, allowed: np.ndarray) -> np.ndarray:
         shares = allowed / allowed.sum(1, keepdims=True)
         if allowed[0].sum() == 1:
