@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from conftest import data_dir
 from llm.corpus_rows import documents, made_up_texts
@@ -50,6 +51,16 @@ def test_languages_that_only_pay_together_are_found():
     assert np.flatnonzero(shares[0]).tolist() == [0, 2, 3]
 
 
+def test_long_texts_teach_all_their_parts(spark):
+    """Both halves of a long text count, and together as much as a text of the full weight."""
+    texts = ["abcd " * 8000 + "wxyz " * 8000, "klmn " * 4000]
+    docs = documents(spark, texts).withColumn("lang", F.lit("made-up"))
+    learned = languages.fit_languages(docs, F.lit(True)).chances[0]
+    first, second, other = (learned[languages.trigram_counts(pa.array([w + " " + w]))[0] > 0].sum()
+                            for w in ("abcd", "wxyz", "klmn"))
+    assert abs(first / second - 1) < 0.05 and abs(other / (first + second) - 1) < 0.05
+
+
 def test_without_labels_and_with_odd_rows(spark):
     docs, none = documents(spark), spark.createDataFrame([], "doc_id long, quality int, toxic int")
     n, always = len(made_up_texts()), F.lit(True)

@@ -9,12 +9,12 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, functions as F
 
-from trafficlens.llm.frames import append_columns, text_buffers
+from trafficlens.llm.frames import append_columns, row_slices, text_buffers
 from trafficlens.llm.words import ALPHANUMERIC, LOWER
 
 BUCKETS = 4096
-#: Texts used to learn a language, about, and their bytes that count.
-SAMPLE_DOCUMENTS, SAMPLE_BYTES = 2000, 20_000
+#: Texts used to learn a language, about, and the most trigrams that one of them counts for.
+SAMPLE_DOCUMENTS, SAMPLE_TRIGRAMS = 2000, 20_000
 STEPS = 12
 UNKNOWN = "und"
 LETTER = regex.compile(r"\p{L}")
@@ -97,8 +97,9 @@ def fit_languages(docs: DataFrame, learn: Column, most: int = SAMPLE_DOCUMENTS,
                   text: str = "text", language: str = "lang") -> LanguageModel:
     """Learn each language's trigrams from about ``most`` texts for which ``learn`` holds.
 
-    A hash of the key picks the texts, a rarer language with a higher chance. A very long text
-    lends its first ``SAMPLE_BYTES`` bytes, so that none outweighs the others.
+    A hash of the key picks the texts, a rarer language with a higher chance. All trigrams of a
+    text count; those of a very long one are scaled down to ``SAMPLE_TRIGRAMS``, so that none
+    outweighs the others.
     """
     known = docs.where(learn & F.col(language).isNotNull() & F.col(text).isNotNull())
     sizes = {r[0]: r[1] for r in known.groupBy(language).count().collect()}
@@ -107,16 +108,19 @@ def fit_languages(docs: DataFrame, learn: Column, most: int = SAMPLE_DOCUMENTS,
     chance = F.create_map(*[F.lit(x) for name, n in sizes.items() for x in (name, min(1.0, most / n))])
     draw = F.pmod(F.xxhash64(F.lit("language"), F.col(key)), F.lit(1_000_000)) / 1_000_000
     sample = known.where(draw < chance[F.col(language)]).select(
-        F.col(language).alias("lang"), F.substring(text, 1, SAMPLE_BYTES).alias("text"))
+        F.col(language).alias("lang"), F.col(text).alias("text"))
 
     def run(batches):
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
             names = np.array(batch.column(0).to_pylist(), object)
-            for at in range(0, len(names), 200):
-                counts = trigram_counts(batch.column(1).slice(at, 200))
-                for name in set(names[at:at + 200]):
-                    sums[name] = sums.get(name, 0) + counts[names[at:at + 200] == name].sum(0)
+            for start, stop in row_slices(batch.column(1)):
+                for at in range(start, stop, 200):
+                    part = names[at:min(at + 200, stop)]
+                    counts = trigram_counts(batch.column(1).slice(at, len(part)))
+                    counts *= np.minimum(SAMPLE_TRIGRAMS / np.maximum(counts.sum(1, keepdims=True), 1), 1)
+                    for name in set(part):
+                        sums[name] = sums.get(name, 0) + counts[part == name].sum(0)
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(sums), pa.string()), pa.array([s.astype(np.float64).tobytes() for s in sums.values()], pa.binary())],
             names=["lang", "counts"])
