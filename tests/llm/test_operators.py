@@ -161,3 +161,11 @@ def test_similar_vectors(spark):
         assert r.kept == (r.vec_id == r.component_id)
         right += (r.n_links, r.component_id) == (sum(r.vec_id in x for x in links), label[r.vec_id])
     assert right >= 0.98 * len(rows)
+
+
+def test_similar_vectors_without_an_id_of_their_own(spark):
+    rows = [(None, [1.0, 0.0, 0.0]), (None, [1.0, 0.1, 0.0]), (3, [1.0, 0.0, 0.1]),
+            (7, [0.0, 1.0, 0.0]), (7, [0.0, 1.0, 0.1]), (None, [0.0, 0.0, 1.0])]
+    got = embeddings.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, [
+        (None, 2, 3, False), (None, 2, 3, False), (3, 2, 3, True), (7, 1, 7, True), (7, 1, 7, True), (None, 0, None, True)]))

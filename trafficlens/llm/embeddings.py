@@ -95,7 +95,8 @@ def index_caps(classes: DataFrame, directions: int, height: float) -> DataFrame:
 
 
 def similar_classes(classes: DataFrame, least: float = 0.9) -> DataFrame:
-    """Pairs ``a`` < ``b`` of different vectors whose cosine is at least ``least``.
+    """Pairs ``a`` < ``b`` of different vectors whose cosine is at least ``least``, with the
+    ``name`` of both.
 
     Vectors in the same cap are joined if their sketches are close enough for a pair of that
     similarity, with a margin of 5.5 standard deviations; every pair found is verified with the
@@ -111,14 +112,15 @@ def similar_classes(classes: DataFrame, least: float = 0.9) -> DataFrame:
     pairs = a.join(b, ["cap", "size"]).where((F.col("class_id_a") < F.col("class_id_b")) & (apart <= far)).select(
         F.col("class_id_a").alias("a"), F.col("class_id_b").alias("b")).distinct()
     for side in "ab":
-        pairs = pairs.join(classes.select(F.col("class_id").alias(side), F.col("vector").alias(f"v{side}")), side)
+        pairs = pairs.join(classes.select(F.col("class_id").alias(side), F.col("vector").alias(f"v{side}"),
+                                          F.col("name").alias(f"name_{side}")), side)
 
     def dot(x, y):
         return F.aggregate(F.zip_with(x, y, lambda p, q: p.cast("double") * q.cast("double")), F.lit(0.0),
                            lambda total, p: total + p)
 
     cosine = dot(F.col("va"), F.col("vb")) / F.sqrt(dot(F.col("va"), F.col("va"))) / F.sqrt(dot(F.col("vb"), F.col("vb")))
-    return pairs.where(cosine >= least).select("a", "b")
+    return pairs.where(cosine >= least).select("a", "b", "name_a", "name_b")
 
 
 def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9, key: str = "vec_id",
@@ -127,7 +129,10 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9, key: str = "v
     ``least``), ``component_id`` (the smallest key that links reach) and ``kept`` (it is its own
     component's smallest).
 
-    Equal vectors form one class, so a large group of copies is one row in the search. Vectors
+    Equal vectors form one class, so a large group of copies is one row in the search. Keys only
+    name the components: vectors without a key, or with one that others have too, link like any
+    other. A null key names a component only if it has no other, and then all its vectors are
+    ``kept``, as are vectors that share the smallest key. Vectors
     that are null, empty or zero or hold a null, infinite or undefined component link with
     nothing; vectors of different lengths don't link with each other.
     """
@@ -136,16 +141,21 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9, key: str = "v
         value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(value, lambda x: x != 0), F.lit(False))
     given = vectors.select(F.col(key), F.when(usable, value).alias("vector"))
     classes = keep_table(given.where(F.col("vector").isNotNull()).groupBy("vector").agg(
-        F.min(key).alias("class_id"), F.count(F.lit(1)).alias("copies")), "vector-classes")
-    links = keep_table(similar_classes(classes, least), "vector-links")
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        F.min(key).alias("least_key"), F.count(F.lit(1)).alias("copies")).withColumn(
+        "class_id", F.monotonically_increasing_id()), "vector-classes")
+    # Names sort by key, null last, so the smallest name of a component holds its smallest key.
+    name = F.struct(F.col("least_key").isNull().alias("keyless"), "least_key", "class_id")
+    links = keep_table(similar_classes(classes.withColumn("name", name), least), "vector-links")
+    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     counts = both.join(classes.select(F.col("class_id").alias("b"), "copies"), "b").groupBy("a").agg(
         F.sum("copies").alias("linked"))
+    components = connected_components(links, "name_a", "name_b").select(
+        "node.class_id", F.col("label.least_key").alias("component_id"))
     named = (classes.join(counts.withColumnRenamed("a", "class_id"), "class_id", "left")
-             .join(connected_components(links, "a", "b").withColumnRenamed("node", "class_id"), "class_id", "left")
+             .join(components, "class_id", "left")
              .select("vector", (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"),
-                     F.coalesce("label", "class_id").alias("component_id")))
+                     F.coalesce("component_id", "least_key").alias("component_id")))
     return given.join(named, "vector", "left").select(
         key, F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("component_id", key).alias("component_id"),
-        (F.coalesce("component_id", key) == F.col(key)).alias("kept"))
+        F.coalesce("component_id", key).eqNullSafe(F.col(key)).alias("kept"))
