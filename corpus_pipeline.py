@@ -14,6 +14,8 @@ from trafficlens.llm.frames import keep_table, read_corpus, remainder_of_id
 
 #: Name of the score while a stage decides; the documents' own columns stay as they are.
 SCORE = "_stage_score"
+#: Name of the fingerprint while near duplicates are dropped.
+PRINT = "_stage_print"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -29,12 +31,13 @@ def drop_poor(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates. Rows that repeat
-    an id are one document; documents without an id can't be told apart and all stay."""
-    groups = simhash.near_duplicates(docs.select("doc_id", "text"))
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where(F.col("doc_id").isNull()))
+    """Keep the document with the smallest id of each group of near duplicates. Different texts
+    that share an id are different documents; documents without an id can't be told apart and all
+    stay."""
+    kept = simhash.first_of_groups(docs).withColumnRenamed("fingerprint", PRINT)
+    marked = simhash.with_fingerprint(docs.where(F.col("doc_id").isNotNull()), name=PRINT)
+    named = marked.join(kept, ["doc_id", PRINT], "left_semi").dropDuplicates(["doc_id", PRINT])
+    return named.select(*_own(docs)).unionByName(docs.where(F.col("doc_id").isNull()))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

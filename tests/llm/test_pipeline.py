@@ -34,6 +34,14 @@ def test_near_duplicates_leave_one_of_each_group(spark):
     assert 0 in ids and ids.isdisjoint({1, 2})  # null, empty and blank texts are one group
 
 
+def test_near_duplicates_tell_texts_with_one_id_apart(spark):
+    one, two, three = made_up_texts()[9:12]
+    rows = [(1, one), (1, two), (1, two + " "), (2, one), (2, three), (3, three)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted((r.doc_id, r.text.strip()) for r in kept.collect()) == sorted(
+        [(1, one), (1, two), (2, three)])
+
+
 def test_encoding_counts_every_row(spark):
     encoded = corpus_pipeline.encode(spark, documents(spark), data_dir("sf0.001"))
     assert encoded.count() == len(made_up_texts()) and encoded.where("doc_id = 0").first().n_tokens == 0

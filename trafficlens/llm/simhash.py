@@ -41,8 +41,9 @@ def fingerprints(texts: pa.Array, shingle_words: int = 3) -> np.ndarray:
     return out.view(np.int64)
 
 
-def with_fingerprint(docs: DataFrame, shingle_words: int = 3, text: str = "text") -> DataFrame:
-    return append_columns(docs, "fingerprint long",
+def with_fingerprint(docs: DataFrame, shingle_words: int = 3, text: str = "text",
+                     name: str = "fingerprint") -> DataFrame:
+    return append_columns(docs, f"{name} long",
                           lambda: lambda texts: [fingerprints(texts, shingle_words)], text)
 
 
@@ -117,3 +118,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
         "fingerprint", F.coalesce("component_id", "least").alias("component_id"))
     return prints.join(named, "fingerprint").select(
         key, F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def first_of_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, key: str = "doc_id",
+                    text: str = "text") -> DataFrame:
+    """``key`` and ``fingerprint`` (a number) of one document of each group of near duplicates: of
+    those with the smallest key, the one with the smallest fingerprint. Documents without a key
+    link others but are never the one."""
+    prints = with_fingerprint(docs.select(F.col(key), F.col(text).alias("_text")), shingle_words, "_text")
+    classes = keep_table(prints.groupBy("fingerprint").agg(F.min(key).alias(key)), "simhash-classes")
+    labels = connected_components(near_links(classes, max_bits), "a", "b").withColumnRenamed("node", "fingerprint")
+    return classes.join(labels, "fingerprint", "left").where(F.col(key).isNotNull()).groupBy(
+        F.coalesce("label", "fingerprint").alias("group")).agg(
+        F.min(F.struct(key, "fingerprint")).alias("first")).select("first.*")
