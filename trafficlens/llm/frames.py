@@ -51,7 +51,12 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def row_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Cut the rows of a column into runs of at most ``limit`` bytes, one row at least."""
-    _, offsets = text_buffers(texts)
+    return cut_rows(text_buffers(texts)[1], limit)
+
+
+def cut_rows(offsets: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """Cut rows, of which row r reaches from ``offsets[r]`` to ``offsets[r + 1]``, into runs of at
+    most ``limit``, one row at least."""
     start, rows = 0, len(offsets) - 1
     while start < rows:
         stop = int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1

@@ -8,8 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from trafficlens.llm import (bpe, decontamination, embeddings, languages, licences, quality, sharding, simhash,
-                             token_files, toxicity)
+from trafficlens.llm import (bpe, byte_tokens, decontamination, embeddings, hard_negatives as negatives, languages,
+                             licences, quality, sharding, simhash, spellings, token_files, toxicity)
 from trafficlens.llm.frames import read_corpus, remainder_of_id
 from trafficlens.session import checkpoint_dir
 
@@ -90,3 +90,28 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     model = languages.fit_languages(docs, ~held_out)
     return languages.identify_languages(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages")
+
+
+def byte_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Token counts and checksums of every document in the vocabulary for many languages, encoded
+    and decoded again."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    tokens = byte_tokens.encode(read_corpus(spark, root).select("doc_id", "text"), ranks).drop("text")
+    return byte_tokens.decode(tokens, ranks).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(byte_tokens.listed(F.col("ids")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Every frequent word of the documents with its more common spelling, after one in 199 of the
+    words of each document has lost a letter."""
+    return spellings.group_spellings(spellings.count_words(read_corpus(spark, root), spellings.with_slips(199)))
+
+
+def hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding. One label in seven is moved on by one, which
+    stands for labelling errors."""
+    vectors = read_corpus(spark, root, "embeddings").withColumn(
+        "label", F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")))
+    return negatives.mine_hard_negatives(vectors, F.col("id") % 100 == 0)
