@@ -32,10 +32,15 @@ def key_owners(accounts: DataFrame) -> DataFrame:
 
 
 def validate_uploads(uploads: DataFrame, accounts: DataFrame) -> DataFrame:
-    """One row per request_id with ``api_key``, ``status`` and the attributed account
+    """One row per request_id, checked as in :func:`check_uploads`."""
+    return check_uploads(uploads.dropDuplicates(["request_id"]), accounts)
+
+
+def check_uploads(uploads: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Add ``api_key``, ``status`` and the attributed account
     (``user_row_id``, ``email``). Checks in order: content type, bearer header, key,
     body JSON, body emptiness."""
-    reqs = uploads.dropDuplicates(["request_id"]).withColumn("api_key", bearer_key(F.col("auth_header")))
+    reqs = uploads.withColumn("api_key", bearer_key(F.col("auth_header")))
     owners = key_owners(accounts)
     j = reqs.join(owners, reqs["api_key"] == owners["_api"], "left")
     j = jsonfn.with_parsed(j, "body", "_body")

@@ -1,111 +1,136 @@
 """Continuous per-source detection over the packet stream.
 
-Rows arrive in (sent_us, packet_id) order. A row is late when its capture time is
-more than ``delay`` below the largest capture time among earlier rows; late rows
-never alert and are counted per sensor. On-time rows are buffered until the
-watermark (largest capture time minus ``delay``) passes them, then processed in
-(ts_us, packet_id) order by the same operators as the batch job, continuing each
-source's open window from state. The final alerts equal the batch alerts over the
-on-time rows, whatever the micro-batch boundaries and restarts.
+The engine's state store keeps, for each source, the packets that the watermark has not passed yet
+and the counters of its open window. A timer ends every half minute of a source's time: its
+packets are then complete, are put in (ts_us, packet_id) order and counted on from the open
+window. A micro-batch costs what its own packets cost. The final alerts equal the batch alerts
+over the on-time rows, whatever the micro-batch boundaries and restarts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from trafficlens.operators import detect
-from trafficlens.operators.sessions import prior_running_max
-from trafficlens.schema import TABLES
-from trafficlens.sources.tables import prepare
-from trafficlens.streaming.source import new_rows, run_available
-from trafficlens.streaming.state import BatchState, read_output, write_output
-
-DELAY_US = 120_000_000
-ROW_COLUMNS = ["packet_id", "sensor_id", "src_ip", "ts_us", "sent_us", "dst_ip", "dst_port", "tcp_flags"]
-
-
-def _empty(spark: SparkSession, cols: list[str], extra: dict | None = None) -> DataFrame:
-    schema = TABLES["packet_log"]
-    fields = [schema[c] for c in cols]
-    df = spark.createDataFrame([], schema.__class__(fields))
-    for name, typ in (extra or {}).items():
-        df = df.withColumn(name, F.lit(None).cast(typ))
-    return df
-
-
-def split_late(rows: DataFrame, prev_max, delay_us: int) -> DataFrame:
-    """Flag rows late against the running maximum of capture time in arrival order,
-    starting from ``prev_max`` (the maximum before this micro-batch)."""
-    m = prior_running_max(rows, ["sent_us", "packet_id"], "ts_us", "sent_us", 1_000_000, "_m")
-    seen = F.greatest(F.col("_m"), F.lit(prev_max).cast("long")) if prev_max is not None else F.col("_m")
-    return m.withColumn("late", F.coalesce(F.col("ts_us") < seen - F.lit(delay_us), F.lit(False))).drop("_m")
+from trafficlens.streaming.arrivals import DELAY_US, Arrivals
+from trafficlens.streaming.outputs import read_output
+from trafficlens.streaming.source import run_writer
+
+ROW_COLUMNS = ["packet_id", "sensor_id", "src_ip", "ts_us", "sent_us", "dst_port", "tcp_flags"]
+#: Packets of a source are put in order and judged in such spans of time.
+SPAN_US = 30_000_000
+#: A waiting packet, as kept in the state store.
+PACKET = np.dtype([("ts_us", "<i8"), ("packet_id", "<i8"), ("port", "<i4"), ("syn", "?")])
+NO_PORT = -1 << 31
+COUNTERS = ("sensor_id string, src_ip string, packet_id long, ts_us long, anchor_us long, packet_count long, "
+            "unique_ports long, syn_count long")
+ALERTS = ("sensor_id string, packet_id long, src_ip string, ts_us long, anchor_us long, rule string, metric string, "
+          "value long, line string")
+
+
+class SourceWindows(StatefulProcessor):
+    """Running counters of each source's windows, for every packet once its time is complete."""
+
+    def __init__(self, width_us: int = detect.WINDOW_US):
+        self.width = width_us
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.waiting = handle.getListState("waiting", "packets binary")
+        self.window = handle.getValueState("window", "anchor_us long, packets long, syns long, ports binary")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        for part in rows:
+            packets = np.empty(len(part), PACKET)
+            for name in PACKET.names:
+                packets[name] = part[name]
+            self.waiting.appendValue((packets.tobytes(),))
+            for span in np.unique(packets["ts_us"] // SPAN_US):
+                self.handle.registerTimer((int(span) + 1) * SPAN_US // 1000)
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        end = expiredTimerInfo.getExpiryTimeInMs() * 1000
+        packets = np.frombuffer(b"".join(bytes(chunk) for chunk, in self.waiting.get()), PACKET)
+        later = packets[packets["ts_us"] >= end]
+        if len(later):
+            self.waiting.put([(later.tobytes(),)])
+        else:
+            self.waiting.clear()
+        # A packet that was handed over twice after a stop is one packet.
+        packets = np.unique(packets[packets["ts_us"] < end])
+        opened = self.window.get()
+        counted, opened = count_windows(packets, opened, self.width)
+        if opened and opened[0] + self.width > end:
+            self.window.update(opened)
+            self.handle.registerTimer((end + SPAN_US) // 1000)
+        elif opened:
+            self.window.clear()
+        if len(packets):
+            yield pd.DataFrame({"sensor_id": key[0], "src_ip": key[1], "packet_id": packets["packet_id"],
+                                "ts_us": packets["ts_us"], **counted})
+
+
+def count_windows(packets: np.ndarray, opened: tuple | None, width_us: int) -> tuple[dict[str, np.ndarray], tuple | None]:
+    """The window and counters of every packet of a source, in order, going on from an open window
+    (anchor, packets, SYN packets and ports), and the window that is open after them."""
+    out = {name: np.zeros(len(packets), np.int64) for name in ("anchor_us", "packet_count", "unique_ports", "syn_count")}
+    anchor, count, syns, ports = opened or (None, 0, 0, b"")
+    ports = np.frombuffer(bytes(ports), "<i4")
+    times, at = packets["ts_us"], 0
+    while at < len(packets):
+        if anchor is None or times[at] >= anchor + width_us:
+            anchor, count, syns, ports = int(times[at]), 0, 0, ports[:0]
+        stop = int(np.searchsorted(times, anchor + width_us))
+        part = packets[at:stop]
+        seen, first = np.unique(part["port"], return_index=True)
+        new = (seen != NO_PORT) & ~np.isin(seen, ports)
+        is_new = np.zeros(len(part), np.int64)
+        is_new[first[new]] = 1
+        out["anchor_us"][at:stop] = anchor
+        out["packet_count"][at:stop] = count + 1 + np.arange(len(part))
+        out["unique_ports"][at:stop] = len(ports) + np.cumsum(is_new)
+        out["syn_count"][at:stop] = syns + np.cumsum(part["syn"])
+        count, syns, ports = count + len(part), syns + int(part["syn"].sum()), np.concatenate([ports, seen[new]])
+        at = stop
+    return out, None if anchor is None else (anchor, count, syns, ports.astype("<i4").tobytes())
 
 
 class DetectStream:
-    """The micro-batch step of the continuous detection job, writing under
-    ``out_dir``: ``alerts/``, ``late/`` (late rows per sensor) and ``state/``. Each packet
-    may come once only, as from :func:`new_rows`."""
+    """The continuous detection job. It writes ``alerts/`` under ``out_dir``, each alert once, and
+    what :class:`Arrivals` writes."""
 
-    def __init__(self, spark: SparkSession, out_dir: str, delay_us: int = DELAY_US):
+    def __init__(self, spark: SparkSession, out_dir: str, checkpoint: str, delay_us: int = DELAY_US):
         self.spark = spark
         self.out = out_dir.rstrip("/")
-        self.delay = delay_us
-        self.state = BatchState(spark, self.out)
-
-    def _prev(self, batch_id: int):
-        s = self.spark
-        buffer = self.state.read(batch_id, "buffer", _empty(s, ROW_COLUMNS))
-        window = self.state.read(batch_id, "window", _empty(s, ROW_COLUMNS))
-        meta = self.state.read(batch_id, "meta", s.createDataFrame([], "max_ts long"))
-        return buffer, window, meta.agg(F.max("max_ts")).first()[0]
-
-    def step(self, batch: DataFrame, batch_id: int, final: bool = False) -> None:
-        prepare(self.spark)
-        buffer, window, prev_max = self._prev(batch_id)
-        rows = split_late(batch.select(*ROW_COLUMNS), prev_max, self.delay).cache()
-        late = rows.where(F.col("late")).groupBy("sensor_id").agg(F.count(F.lit(1)).alias("late_rows"))
-        write_output(late, f"{self.out}/late", batch_id)
-        new_max = rows.agg(F.max("ts_us")).first()[0]
-        cur_max = max([x for x in (prev_max, new_max) if x is not None], default=None)
-        watermark = None if final or cur_max is None else cur_max - self.delay
-        pending = buffer.unionByName(rows.where(~F.col("late")).select(*ROW_COLUMNS))
-        if watermark is None:
-            ready, keep = pending, pending.limit(0)
-        else:
-            ready = pending.where(F.col("ts_us") < watermark)
-            keep = pending.where(F.col("ts_us") >= watermark)
-        work = (window.withColumn("_new", F.lit(False))
-                .unionByName(ready.withColumn("_new", F.lit(True))))
-        counters = detect.detection_counters(work).cache()
-        alerts = detect.alerts(counters.where(F.col("_new")))
-        write_output(alerts, f"{self.out}/alerts", batch_id)
-        last = counters.groupBy("sensor_id", "src_ip").agg(F.max("anchor_us").alias("_last"))
-        open_rows = counters.join(last, ["sensor_id", "src_ip"]).where(
-            F.col("anchor_us") == F.col("_last"))
-        if watermark is not None:
-            open_rows = open_rows.where(F.col("_last") + F.lit(detect.WINDOW_US) > F.lit(watermark))
-        else:
-            open_rows = open_rows.limit(0)
-        self.state.write(batch_id, {
-            "buffer": keep.select(*ROW_COLUMNS),
-            "window": open_rows.select(*ROW_COLUMNS),
-            "meta": self.spark.createDataFrame([(cur_max,)], "max_ts long"),
-        })
-        rows.unpersist()
-        counters.unpersist()
+        self.checkpoint = checkpoint.rstrip("/")
+        self.arrivals = Arrivals(spark, out_dir, ROW_COLUMNS, delay_us)
+
+    def judge(self) -> None:
+        """Raise the alerts of all packets whose time is complete."""
+        packets = self.arrivals.on_time().select(
+            "sensor_id", "src_ip", "ts_us", "packet_id", F.coalesce("dst_port", F.lit(NO_PORT)).alias("port"),
+            detect.is_syn().alias("syn"), "at")
+        counters = packets.groupBy("sensor_id", "src_ip").transformWithStateInPandas(
+            SourceWindows(), COUNTERS, "append", "eventTime")
+        run_writer(self.spark, detect.alerts(counters).writeStream.format("parquet").option("path", f"{self.out}/alerts"),
+                   f"{self.checkpoint}/alerts")
 
     def finish(self) -> None:
-        """Process every row still buffered once the input has ended."""
-        self.step(self.spark.createDataFrame([], _empty(self.spark, ROW_COLUMNS).schema),
-                  BatchState.FINAL, final=True)
+        """Judge every packet still waiting once the input has ended for good."""
+        self.arrivals.end.set()
+        self.judge()
 
     def alerts(self) -> DataFrame:
-        a = detect.alerts(detect.detection_counters(_empty(self.spark, ROW_COLUMNS)))
-        return read_output(self.spark, f"{self.out}/alerts", a.schema).select(*a.columns)
+        return read_output(self.spark, f"{self.out}/alerts", ALERTS)
 
     def late_counts(self) -> DataFrame:
-        df = read_output(self.spark, f"{self.out}/late", "sensor_id string, late_rows long")
-        return df.groupBy("sensor_id").agg(F.sum("late_rows").alias("late_rows"))
+        return self.arrivals.late_counts()
 
 
 def run_detect_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
@@ -114,6 +139,7 @@ def run_detect_stream(spark: SparkSession, source_dir: str, out_dir: str, checkp
     available input is processed. Rerunning with the same ``checkpoint`` resumes where it
     stopped. Call ``finish`` on the returned job once the input has ended for good: it
     judges the last rows, which until then wait for late ones."""
-    job = DetectStream(spark, out_dir, delay_us)
-    run_available(new_rows(spark, "packet_log", source_dir, "packet_id", files_per_batch), job.step, checkpoint)
+    job = DetectStream(spark, out_dir, checkpoint, delay_us)
+    job.arrivals.run(source_dir, f"{job.checkpoint}/arrivals", files_per_batch)
+    job.judge()
     return job

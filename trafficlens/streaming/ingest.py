@@ -1,6 +1,6 @@
-"""Continuous ingest jobs: shipped packet rows and raw capture frames.
+"""Continuous ingest jobs, shipped packet rows and raw capture frames, and alert counts by minute.
 
-Both run as ``foreachBatch`` steps over file streams. Each micro-batch writes its
+The ingest jobs run as ``foreachBatch`` steps over file streams. Each micro-batch writes its
 rows under ``<out>/<table>/micro_batch=<id>``, replacing an earlier attempt of the same
 batch, so replays and restarts never add rows twice.
 """
@@ -13,8 +13,10 @@ from trafficlens.operators import decode
 from trafficlens.operators.ingest import classify_packets
 from trafficlens.schema import TABLES
 from trafficlens.sources.tables import prepare
-from trafficlens.streaming.source import new_rows, run_available
-from trafficlens.streaming.state import exists, read_output, write_output
+from trafficlens.streaming.arrivals import DELAY_US
+from trafficlens.streaming.detect import ALERTS
+from trafficlens.streaming.outputs import read_output, write_output
+from trafficlens.streaming.source import EndMark, new_rows, run_available, run_writer
 
 PACKET_COLUMNS = TABLES["packet_log"].fieldNames()
 
@@ -89,40 +91,28 @@ def run_capture_decode_stream(spark: SparkSession, source_dir: str, out_dir: str
     return job
 
 
-def alert_minute_counts(alerts_stream: DataFrame, delay: str = "120 seconds") -> DataFrame:
+def alert_minute_counts(alerts: DataFrame) -> DataFrame:
     """Per (sensor, rule, event-time minute): alerts, distinct sources and peak value,
-    emitted once in append mode when the watermark passes the minute's end."""
-    a = alerts_stream.withColumn("_t", F.timestamp_micros("ts_us")).withWatermark("_t", delay)
-    g = a.groupBy("sensor_id", "rule", F.window("_t", "1 minute")).agg(
+    emitted once in append mode when the watermark of ``at`` passes the minute's end."""
+    g = alerts.groupBy("sensor_id", "rule", F.window("at", "1 minute")).agg(
         F.count(F.lit(1)).alias("alerts"), F.size(F.collect_set("src_ip")).cast("long").alias("sources"),
         F.max("value").alias("max_value"))
     return g.select("sensor_id", "rule", (F.unix_micros(F.col("window.start"))).alias("minute_us"),
                     "alerts", "sources", "max_value")
 
 
-def minute_counts_batch(alerts: DataFrame) -> DataFrame:
-    """The same grouping over a finished alert table."""
-    m = (F.floor(F.col("ts_us") / F.lit(60_000_000)) * F.lit(60_000_000)).cast("long")
-    return alerts.groupBy("sensor_id", "rule", m.alias("minute_us")).agg(
-        F.count(F.lit(1)).alias("alerts"), F.count_distinct("src_ip").alias("sources"),
-        F.max("value").alias("max_value"))
-
-
-def run_alert_counts_stream(spark: SparkSession, alerts_dir: str, alert_schema, out_dir: str,
-                            checkpoint: str) -> DataFrame:
-    """Count the alerts under ``alerts_dir`` per sensor, rule and minute as a stream
-    into a parquet sink (exactly once through the sink's log). When the input has
-    ended, minutes the watermark has not yet closed are finalized from the alert
-    table; rows already emitted are never emitted again."""
-    s = spark.readStream.schema(alert_schema).parquet(alerts_dir)
-    q = (alert_minute_counts(s).writeStream.outputMode("append").format("parquet")
-         .option("checkpointLocation", checkpoint).option("path", f"{out_dir}/minutes")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    everything = minute_counts_batch(spark.read.schema(alert_schema).parquet(alerts_dir))
-    if not exists(spark, f"{out_dir}/minutes/_spark_metadata"):
-        return everything
-    emitted = spark.read.schema(everything.schema).parquet(f"{out_dir}/minutes")
-    rest = everything.join(emitted.select("sensor_id", "rule", "minute_us"),
-                           ["sensor_id", "rule", "minute_us"], "left_anti")
-    return emitted.select(*everything.columns).unionByName(rest)
+def run_alert_counts_stream(spark: SparkSession, alerts_dir: str, out_dir: str, checkpoint: str,
+                            ended: bool = False) -> DataFrame:
+    """Count the alerts of the detection stream under ``alerts_dir`` per sensor, rule and minute.
+
+    Each minute is written once, to the table ``minutes/`` under ``out_dir`` that is returned, when
+    no alert can be added to it any more. Rerun to resume. Say that the alerts have ``ended`` to
+    have the last minutes written as well.
+    """
+    end = EndMark(spark, out_dir)
+    if ended:
+        end.set()
+    alerts = end.timed(spark.readStream.schema(ALERTS).parquet(alerts_dir), "ts_us", DELAY_US)
+    minutes = alert_minute_counts(alerts)
+    run_writer(spark, minutes.writeStream.format("parquet").option("path", f"{out_dir}/minutes"), checkpoint)
+    return read_output(spark, f"{out_dir}/minutes", minutes.schema)

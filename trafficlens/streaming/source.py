@@ -1,12 +1,18 @@
-"""Hand the files of a growing folder to a micro-batch step, repeated deliveries removed."""
+"""Input of the streaming jobs: the files of growing folders, repeated deliveries removed, and the
+mark that ends them."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from trafficlens.schema import TABLES
+from trafficlens.streaming.outputs import exists, write_output
+
+#: The state store that keeps keys and their state on the executors' disks.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def new_rows(spark: SparkSession, table: str, folder: str, key: str, files_per_batch: int) -> DataFrame:
@@ -19,6 +25,12 @@ def new_rows(spark: SparkSession, table: str, folder: str, key: str, files_per_b
     return files.dropDuplicates([key])
 
 
+def run_writer(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
+    """Process everything that is available now, from where ``checkpoint`` stands."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+
+
 def run_available(stream: DataFrame, step: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Run ``step`` on every micro-batch that is available now, from where ``checkpoint`` stands.
 
@@ -32,6 +44,35 @@ def run_available(stream: DataFrame, step: Callable[[DataFrame, int], None], che
         finally:
             batch.unpersist()
 
-    query = (stream.writeStream.foreachBatch(once).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    run_writer(stream.sparkSession, stream.writeStream.foreachBatch(once), checkpoint)
+
+
+class EndMark:
+    """Tells the stateful jobs that write under ``out_dir`` that their input has ended for good.
+
+    The engine judges a time to be complete when newer rows have come. At the end none do, so a
+    mark with a time after all others (year 2200) stands in for them. Set it once every file has
+    been read: rows that come after it are late.
+    """
+
+    TIME_US = 7_258_118_400_000_000
+
+    def __init__(self, spark: SparkSession, out_dir: str):
+        self.spark = spark
+        self.path = f"{out_dir.rstrip('/')}/end"
+
+    def set(self) -> None:
+        write_output(self.spark.range(1).select(F.lit(self.TIME_US).alias("ts_us")), self.path, 1)
+
+    def timed(self, rows: DataFrame, ts_us: str, behind_us: int = 1_000_000, only: str = "true") -> DataFrame:
+        """``rows`` with their time ``at`` and a watermark that stays ``behind_us`` behind the newest
+        of them, until the mark is set. Rows that don't meet the condition ``only`` move the
+        watermark, too, but are left out."""
+        if not exists(self.spark, self.path):
+            write_output(self.spark.createDataFrame([], "ts_us long"), self.path, 0)
+        marks = self.spark.readStream.schema("ts_us long").parquet(self.path).select(F.col("ts_us").alias(ts_us))
+        at = F.timestamp_micros(ts_us)
+        return (rows.unionByName(marks, allowMissingColumns=True).withColumn("at", at)
+                .withWatermark("at", f"{behind_us // 1000} milliseconds")
+                # One expression with the time in it, as others would be applied before the watermark.
+                .where(F.when(F.col("at") < F.timestamp_micros(F.lit(self.TIME_US)), F.expr(only))))

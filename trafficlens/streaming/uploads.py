@@ -1,186 +1,248 @@
 """Continuous scoring of upload requests and online answers to result reads.
 
-Uploads and model replies arrive as two streams; each micro-batch validates new
-requests against the accounts table, pairs accepted requests with their replies
-(whichever arrives first waits in state for the other) and appends one result-log
-write per accepted request with a reply. A table keyed by email holds the newest
-write per account at every commit.
-
-Result reads are answered by event time: a read waits until the scoring job's
-progress mark (no later write can be older) has moved past its time, so it sees
-exactly the writes at or before it, however the two streams interleave.
+Uploads and model replies are two streams that meet at the request id. The engine's state store
+keeps an accepted upload and its newest reply until the watermark of both streams has left the
+upload behind by the time a reply may take; then one write goes to the result log, and the state is
+cleared. Replies to requests that were turned down are cleared the same way.
+
+A read waits until both the reads and the log have moved past its time, so it sees exactly the
+writes at or before it, however the two streams interleave.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from trafficlens.operators import results as R, uploads as U
 from trafficlens.plans.results import classify_reads
 from trafficlens.schema import TABLES
 from trafficlens.sources.tables import prepare
-from trafficlens.streaming.source import new_rows, run_available
-from trafficlens.streaming.state import BatchState, read_output, write_output
-
-UPLOAD_COLS = TABLES["uploads"].fieldNames()
-REPLY_COLS = TABLES["model_replies"].fieldNames()
-WRITE_SCHEMA = ("request_id long, email string, write_us long, outcome string, http_status int, "
-                "output string")
-WRITE_COLS = ["request_id", "email", "write_us", "outcome", "http_status", "output"]
-PROGRESS = "_progress"
-
-
-def tagged_union(uploads: DataFrame, replies: DataFrame) -> DataFrame:
-    """One stream of both inputs, told apart by ``kind``."""
-    return (uploads.withColumn("kind", F.lit("upload"))
-            .unionByName(replies.withColumn("kind", F.lit("reply")), allowMissingColumns=True))
+from trafficlens.streaming.outputs import read_output
+from trafficlens.streaming.source import EndMark, new_rows, run_writer
+
+#: How long after an upload its last reply may come. The model is given 30 s.
+REPLY_WAIT_US = 120_000_000
+#: Reads of an account are answered together for such spans of time, once these are complete.
+SPAN_US = 10_000_000
+#: Reads that failed their checks are spread over so many keys.
+SPREAD = 1024
+STATUSES = "request_id long, received_us long, api_key string, status string, user_row_id long, email string"
+WRITES = "request_id long, email string, write_us long, outcome string, http_status int, output string"
+ANSWERS = "read_id long, email string, status string, output string, ttl_seconds long"
+
+
+def names(ddl: str) -> list[str]:
+    return [field.split()[0] for field in ddl.split(", ")]
+
+
+class LastReply(StatefulProcessor):
+    """One write for every accepted upload that was answered, with the last of its replies."""
+
+    def __init__(self, wait_us: int = REPLY_WAIT_US):
+        self.wait = wait_us
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.upload = handle.getValueState("upload", "email string")
+        self.reply = handle.getValueState(
+            "reply", "write_us long, reply_id long, outcome string, http_status int, output string")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        newest = before = self.reply.get()
+        due = 0
+        for part in rows:
+            for row in part.itertuples(index=False):
+                due = max(due, row.ts_us + self.wait)
+                if row.reply_id < 0:
+                    self.upload.update((row.email,))
+                elif newest is None or (row.ts_us, row.reply_id) > tuple(newest[:2]):
+                    newest = (row.ts_us, row.reply_id, row.outcome, int(row.http_status), row.output)
+        if newest != before:
+            self.reply.update(newest)
+        self.handle.registerTimer(due // 1000 + 1)
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        upload, reply = self.upload.get(), self.reply.get()
+        self.upload.clear()
+        self.reply.clear()
+        if upload and reply:
+            write_us, _, outcome, http_status, output = reply
+            yield pd.DataFrame([(key[0], upload[0], write_us, outcome, http_status, output)], columns=names(WRITES))
+
+
+class NewestWrite(StatefulProcessor):
+    """Keeps each account's newest write in the state store, which can be read as a table."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.newest = handle.getValueState("newest", WRITES)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        found = [self.newest.get(), *(row for part in rows for row in part[names(WRITES)].itertuples(index=False, name=None))]
+        self.newest.update(max((row for row in found if row), key=lambda row: (row[2], row[0])))
+        return iter(())
 
 
 class UploadScoringStream:
-    def __init__(self, spark: SparkSession, out_dir: str, accounts: DataFrame):
+    """The continuous scoring job. It writes ``statuses/`` (of every request) and ``writes/`` (the
+    result log) under ``out_dir``."""
+
+    def __init__(self, spark: SparkSession, out_dir: str, checkpoint: str, accounts: DataFrame,
+                 wait_us: int = REPLY_WAIT_US):
         self.spark = spark
         self.out = out_dir.rstrip("/")
+        self.checkpoint = checkpoint.rstrip("/")
         self.accounts = accounts
-        self.state = BatchState(spark, self.out)
-
-    def _empty(self, cols, table):
-        s = TABLES[table]
-        return self.spark.createDataFrame([], s.__class__([s[c] for c in cols]))
+        self.wait = wait_us
+        self.end = EndMark(spark, out_dir)
 
-    def step(self, batch: DataFrame, batch_id: int) -> None:
+    def check(self, uploads_dir: str, files_per_batch: int) -> None:
+        """Record the status of every new upload request."""
         prepare(self.spark)
-        s = self.spark
-        waiting = self.state.read(batch_id, "waiting", s.createDataFrame([], "request_id long, email string"))
-        replies_waiting = self.state.read(batch_id, "replies", self._empty(REPLY_COLS, "model_replies"))
-        latest = self.state.read(batch_id, "latest", s.createDataFrame([], WRITE_SCHEMA))
-        meta = self.state.read(batch_id, "meta", s.createDataFrame([], "max_received long, max_replied long"))
-        prior = meta.agg(F.max("max_received"), F.max("max_replied")).first()
-        ups = batch.where(F.col("kind") == "upload").select(*UPLOAD_COLS)
-        checked = U.validate_uploads(ups, self.accounts).cache()
-        write_output(checked.select("request_id", "received_us", "api_key", "status", "user_row_id", "email"),
-                     f"{self.out}/statuses", batch_id)
-        accepted = waiting.unionByName(checked.where(F.col("status") == "accepted").select("request_id", "email"))
-        reps = replies_waiting.unionByName(batch.where(F.col("kind") == "reply").select(*REPLY_COLS))
-        writes = U.result_log(accepted.withColumn("status", F.lit("accepted")), reps).cache()
-        top_received = max([x for x in (prior[0], ups.agg(F.max("received_us")).first()[0]) if x is not None],
-                           default=None)
-        top_replied = max([x for x in (prior[1], batch.where(F.col("kind") == "reply")
-                                      .agg(F.max("replied_us")).first()[0]) if x is not None], default=None)
-        # Every later write needs an upload or a reply not seen yet, so it is newer than
-        # both maxima: this progress mark tells readers which times are complete.
-        progress = s.createDataFrame(
-            [(None, None, min(top_received, top_replied), PROGRESS, None, None)]
-            if top_received is not None and top_replied is not None else [], WRITE_SCHEMA)
-        write_output(writes.select(*WRITE_COLS).unionByName(progress), f"{self.out}/writes", batch_id)
-        # No write will come for a request that was turned down, or for a further reply to one that
-        # has been answered, so their replies are let go whenever they arrive.
-        decided = read_output(s, f"{self.out}/statuses", "request_id long, status string")
-        rejected = decided.where(F.col("status") != "accepted").select("request_id")
-        answered = read_output(s, f"{self.out}/writes", WRITE_SCHEMA).select("request_id")
-        still_waiting = accepted.join(writes.select("request_id"), "request_id", "left_anti")
-        replies_left = reps.join(answered, "request_id", "left_anti").join(rejected, "request_id", "left_anti")
-        best = F.max_by(F.struct(*WRITE_COLS), F.struct("write_us", "request_id"))
-        new_latest = (latest.unionByName(writes.select(*WRITE_COLS)).groupBy("email").agg(best.alias("_w"))
-                      .select("_w.*"))
-        self.state.write(batch_id, {"waiting": still_waiting, "replies": replies_left,
-                                    "latest": new_latest, "meta": s.createDataFrame(
-                                        [(top_received, top_replied)], "max_received long, max_replied long")})
-        checked.unpersist()
-        writes.unpersist()
+        uploads = new_rows(self.spark, "uploads", uploads_dir, "request_id", files_per_batch)
+        self._write(U.check_uploads(uploads, self.accounts).select(*names(STATUSES)), "statuses")
+
+    def score(self, replies_dir: str, files_per_batch: int) -> None:
+        """Write the result of every accepted upload whose last reply must have come, and keep the
+        newest one of each account."""
+        statuses = self.spark.readStream.schema(STATUSES).parquet(f"{self.out}/statuses")
+        sent = self.end.timed(statuses, "received_us", only="status = 'accepted'").select(
+            "request_id", F.col("received_us").alias("ts_us"), F.lit(-1).cast("long").alias("reply_id"), "email", "at")
+        replies = new_rows(self.spark, "model_replies", replies_dir, "reply_id", files_per_batch)
+        answered = self.end.timed(U.envelope(replies), "replied_us").select(
+            "request_id", F.col("replied_us").alias("ts_us"), "reply_id", "outcome", "http_status", "output", "at")
+        both = sent.unionByName(answered, allowMissingColumns=True)
+        self._write(both.groupBy("request_id").transformWithStateInPandas(
+            LastReply(self.wait), WRITES, "append", "eventTime"), "writes")
+        log = self.spark.readStream.schema(WRITES).parquet(f"{self.out}/writes").where(F.col("email").isNotNull())
+        newest = log.groupBy("email").transformWithStateInPandas(
+            NewestWrite(), WRITES, "update", "none")
+        run_writer(self.spark, newest.writeStream.format("noop").outputMode("update"), f"{self.checkpoint}/latest")
+
+    def _write(self, rows: DataFrame, name: str) -> None:
+        run_writer(self.spark, rows.writeStream.format("parquet").option("path", f"{self.out}/{name}"),
+                   f"{self.checkpoint}/{name}")
+
+    def statuses(self) -> DataFrame:
+        return read_output(self.spark, f"{self.out}/statuses", STATUSES)
 
     def writes(self) -> DataFrame:
-        return (read_output(self.spark, f"{self.out}/writes", WRITE_SCHEMA)
-                .where(F.col("outcome") != PROGRESS).select(*WRITE_COLS))
+        return read_output(self.spark, f"{self.out}/writes", WRITES)
 
     def latest(self) -> DataFrame:
-        """The per-email newest-write table as of the last commit."""
-        return self.state.read(BatchState.FINAL, "latest", self.spark.createDataFrame([], WRITE_SCHEMA))
+        """The newest write of each account as of the last commit, straight from the state store."""
+        state = self.spark.read.format("statestore").option("stateVarName", "newest").load(f"{self.checkpoint}/latest")
+        return state.select("value.*")
 
 
 def run_upload_scoring_stream(spark: SparkSession, uploads_dir: str, replies_dir: str, accounts: DataFrame,
-                              out_dir: str, checkpoint: str, files_per_batch: int = 1) -> UploadScoringStream:
-    """Score every available upload and reply file; rerun to resume."""
-    job = UploadScoringStream(spark, out_dir, accounts)
-    up = new_rows(spark, "uploads", uploads_dir, "request_id", files_per_batch)
-    rp = new_rows(spark, "model_replies", replies_dir, "reply_id", files_per_batch)
-    run_available(tagged_union(up.select(*UPLOAD_COLS), rp.select(*REPLY_COLS)), job.step, checkpoint)
+                              out_dir: str, checkpoint: str, files_per_batch: int = 1, ended: bool = False,
+                              wait_us: int = REPLY_WAIT_US) -> UploadScoringStream:
+    """Score every available upload and reply file; rerun to resume. Say that both inputs have
+    ``ended`` to have the last results written without waiting for more replies."""
+    job = UploadScoringStream(spark, out_dir, checkpoint, accounts, wait_us)
+    job.check(uploads_dir, files_per_batch)
+    job.score(replies_dir, files_per_batch)
+    if ended:
+        job.end.set()
+        job.score(replies_dir, files_per_batch)
     return job
 
 
-ANSWER_SCHEMA = "read_id long, email string, status string, output string, ttl_seconds long"
+class LiveResults(StatefulProcessor):
+    """Answers each account's reads from its writes of the last 90 seconds."""
+
+    def __init__(self, ttl_us: int = R.RESULT_TTL_US):
+        self.ttl = ttl_us
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.reads = handle.getListState("reads", "ts_us long, read_id long")
+        self.writes = handle.getListState("writes", "write_us long, request_id long, output string")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        found = pd.concat(rows, ignore_index=True)
+        if key[1] >= 0:  # failed their checks
+            yield self.answers(None, found["read_id"], found["error"])
+            return
+        for state, part in ((self.reads, found[found["is_read"]]), (self.writes, found[~found["is_read"]])):
+            kept = part[["ts_us", "read_id"] + ["output"] * (state is self.writes)]
+            if len(kept):
+                state.appendList(list(kept.itertuples(index=False, name=None)))
+        # A write is let go when its time to live has passed.
+        due = found["ts_us"] + self.ttl * ~found["is_read"]
+        for span in (due // SPAN_US).unique():
+            self.handle.registerTimer((int(span) + 1) * SPAN_US // 1000)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        end = expiredTimerInfo.getExpiryTimeInMs() * 1000
+        writes, reads = sorted(self.writes.get(), key=lambda w: tuple(w[:2])), list(self.reads.get())
+        for state, kept in ((self.reads, [r for r in reads if r[0] >= end]),
+                            (self.writes, [w for w in writes if w[0] + self.ttl > end])):
+            state.put(kept) if kept else state.clear()
+        ready = [r for r in reads if r[0] < end]
+        if not ready:
+            return
+        times = [w[0] for w in writes]
+        status, output, left = [], [], []
+        for ts_us, _ in ready:
+            at = bisect_right(times, ts_us) - 1
+            live = at >= 0 and times[at] + self.ttl > ts_us
+            status.append("found" if live else "not_found")
+            output.append(writes[at][2] if live else None)
+            left.append((times[at] + self.ttl - ts_us) // 1_000_000 if live else None)
+        yield self.answers(key[0], [read_id for _, read_id in ready], status, output, left)
+
+    @staticmethod
+    def answers(email, read_ids, status, output=None, left=None) -> pd.DataFrame:
+        return pd.DataFrame({"read_id": read_ids, "email": email, "status": status, "output": output,
+                             "ttl_seconds": pd.array([None] * len(read_ids) if left is None else left, "Int64")})
 
 
 class ResultCacheStream:
-    """Answer reads from the newest writes per account, by event time."""
+    """The continuous lookup. It writes ``answers/`` under ``out_dir``."""
 
     def __init__(self, spark: SparkSession, out_dir: str, ttl_us: int = R.RESULT_TTL_US):
         self.spark = spark
         self.out = out_dir.rstrip("/")
         self.ttl = ttl_us
-        self.state = BatchState(spark, self.out)
+        self.end = EndMark(spark, out_dir)
 
-    def step(self, batch: DataFrame, batch_id: int, final: bool = False) -> None:
+    def answer(self, reads_dir: str, writes_dir: str, checkpoint: str, files_per_batch: int, wait_us: int) -> None:
+        """Answer all reads whose time both the reads and the log have passed."""
         prepare(self.spark)
-        s = self.spark
-        held = self.state.read(batch_id, "held", s.createDataFrame([], TABLES["result_reads"]))
-        kept = self.state.read(batch_id, "writes", s.createDataFrame([], WRITE_SCHEMA))
-        meta = self.state.read(batch_id, "meta", s.createDataFrame([], "max_write long, max_read long"))
-        m = meta.agg(F.max("max_write"), F.max("max_read")).first()
-        incoming = batch.where(F.col("kind") == "write").select(*WRITE_COLS)
-        new_writes = incoming.where(F.col("outcome") != PROGRESS)
-        writes = kept.unionByName(new_writes).cache()
-        reads = held.unionByName(batch.where(F.col("kind") == "read").select(*TABLES["result_reads"].fieldNames()))
-        mark = incoming.where(F.col("outcome") == PROGRESS).agg(F.max("write_us")).first()[0]
-        mw = max([x for x in (m[0], mark) if x is not None], default=None)
-        mr = max([x for x in (m[1], reads.agg(F.max("ts_us")).first()[0]) if x is not None], default=None)
-        if final:
-            ready, wait = reads, reads.limit(0)
-        elif mw is None:
-            ready, wait = reads.limit(0), reads
-        else:
-            ready, wait = reads.where(F.col("ts_us") < mw), reads.where(F.col("ts_us") >= mw)
-        c = classify_reads(ready)
-        log = writes.where(F.col("email").isNotNull())
-        looked = R.asof_latest(c.where(F.col("error").isNull()), log, "email", "ts_us", "write_us",
-                               "request_id", ["output"], self.ttl)
-        found = F.col("w").isNotNull()
-        answered = looked.select(
-            "read_id", "email", F.when(found, "found").otherwise("not_found").alias("status"),
-            F.col("w.output").alias("output"),
-            F.when(found, F.floor((F.col("w.write_us") + F.lit(self.ttl) - F.col("ts_us")) / F.lit(1_000_000))
-                   .cast("long")).alias("ttl_seconds"))
-        failed = c.where(F.col("error").isNotNull()).select(
-            "read_id", F.lit(None).cast("string").alias("email"), F.col("error").alias("status"),
-            F.lit(None).cast("string").alias("output"), F.lit(None).cast("long").alias("ttl_seconds"))
-        write_output(answered.unionByName(failed), f"{self.out}/answers", batch_id)
-        oldest_held = wait.agg(F.min("ts_us")).first()[0]
-        horizon = F.lit(min([x for x in (oldest_held, mr) if x is not None], default=0) - self.ttl)
-        self.state.write(batch_id, {"held": wait, "writes": writes.where(F.col("write_us") > horizon),
-                                    "meta": s.createDataFrame([(mw, mr)], "max_write long, max_read long")})
-        writes.unpersist()
-
-    def finish(self) -> None:
-        """Answer the reads still waiting once both inputs have ended."""
-        empty = self.spark.createDataFrame([], TABLES["result_reads"]).withColumn("kind", F.lit("read"))
-        for c in WRITE_COLS:
-            if c not in empty.columns:
-                empty = empty.withColumn(c, F.lit(None))
-        self.step(empty, BatchState.FINAL, final=True)
+        reads = classify_reads(new_rows(self.spark, "result_reads", reads_dir, "read_id", files_per_batch))
+        failed = F.when(F.col("error").isNull(), -1).otherwise(F.col("read_id") % SPREAD).cast("long")
+        asked = self.end.timed(reads, "ts_us").select(
+            F.when(F.col("error").isNull(), F.col("email")).otherwise("").alias("account"), failed.alias("failed"),
+            F.lit(True).alias("is_read"), "ts_us", "read_id", "error", "at")
+        # Writes leave the scoring job together, in several files, and in the order of their uploads,
+        # not of their replies.
+        log = self.spark.readStream.schema(WRITES).parquet(writes_dir)
+        written = self.end.timed(log, "write_us", wait_us + 1_000_000, only="email IS NOT NULL").select(
+            F.col("email").alias("account"), F.lit(-1).cast("long").alias("failed"), F.lit(False).alias("is_read"),
+            F.col("write_us").alias("ts_us"), F.col("request_id").alias("read_id"), "output", "at")
+        answers = asked.unionByName(written, allowMissingColumns=True).groupBy("account", "failed") \
+            .transformWithStateInPandas(LiveResults(self.ttl), ANSWERS, "append", "eventTime")
+        run_writer(self.spark, answers.writeStream.format("parquet").option("path", f"{self.out}/answers"), checkpoint)
 
     def answers(self) -> DataFrame:
-        return read_output(self.spark, f"{self.out}/answers", ANSWER_SCHEMA).select(
-            "read_id", "email", "status", "output", "ttl_seconds")
+        return read_output(self.spark, f"{self.out}/answers", ANSWERS)
 
 
-def run_result_cache_stream(spark: SparkSession, reads_dir: str, writes_dir: str, out_dir: str,
-                            checkpoint: str, files_per_batch: int = 1) -> ResultCacheStream:
-    """Answer every available read against the write log stream; rerun to resume. Call
-    ``finish`` on the returned job once the input has ended for good."""
+def run_result_cache_stream(spark: SparkSession, reads_dir: str, writes_dir: str, out_dir: str, checkpoint: str,
+                            files_per_batch: int = 1, ended: bool = False,
+                            wait_us: int = REPLY_WAIT_US) -> ResultCacheStream:
+    """Answer every available read from the result log that a scoring job with the same ``wait_us``
+    writes; rerun to resume. Say that both inputs have ``ended`` to have the last reads answered."""
     job = ResultCacheStream(spark, out_dir)
-    rd = spark.readStream.schema(TABLES["result_reads"]).option("maxFilesPerTrigger", files_per_batch).parquet(reads_dir)
-    wr = (spark.readStream.schema(WRITE_SCHEMA + ", micro_batch long").option("maxFilesPerTrigger", files_per_batch)
-          .parquet(writes_dir).select(*WRITE_COLS))
-    both = (rd.withColumn("kind", F.lit("read"))
-            .unionByName(wr.withColumn("kind", F.lit("write")), allowMissingColumns=True))
-    run_available(both, job.step, checkpoint)
+    job.answer(reads_dir, writes_dir, checkpoint, files_per_batch, wait_us)
+    if ended:
+        job.end.set()
+        job.answer(reads_dir, writes_dir, checkpoint, files_per_batch, wait_us)
     return job
