@@ -16,7 +16,8 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("trafficlens-tests", master="local[4]", shuffle_partitions=4)
+    session = build_session("trafficlens-tests", master="local[4]", shuffle_partitions=4,
+                            extra={"spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -3,10 +3,13 @@ exactly and are replaced on rewrite, the result table keeps the newest write."""
 
 from __future__ import annotations
 
+import json
+
 from conftest import data_dir
+from helpers import table
 from pyspark.sql import functions as F
 
-from trafficlens.plans import alert_review, audit, batches, ingest, results
+from trafficlens.plans import accounts, alert_review, audit, batches, capture_export, ingest, results
 
 
 def test_packet_ingest_rerun_is_idempotent(spark, tmp_path):
@@ -57,3 +60,30 @@ def test_changes_turn_the_first_report_into_the_corrected_one(spark, tmp_path):
     want = alert_review.alert_report(spark, root)
     assert spark.read.parquet(str(tmp_path / "alerts" / "changes")).count() > 0
     assert sorted(map(tuple, corrected.collect())) == sorted(map(tuple, want.select(*corrected.columns).collect()))
+
+
+def test_late_sign_ups_get_new_numbers(spark, tmp_path):
+    def request(auth_id, second, route, email):
+        body = json.dumps({"email": email, "otp": "000123", "password": "p"})
+        return {"auth_id": auth_id, "ts_us": second * 10 ** 6, "route": route, "content_type": "application/json",
+                "body": body, "issued_code": "000123"}
+
+    known = [request(1, 100, "signup", "a"), request(2, 101, "verify_otp", "a"), request(3, 102, "signup", "b"),
+             request(4, 103, "verify_otp", "b")]
+    late = [request(5, 10, "signup", "c"), request(6, 11, "verify_otp", "c")]
+    table(spark, "accounts", [{"user_row_id": 7, "email": "z"}]).write.parquet(str(tmp_path / "accounts.parquet"))
+    for requests in (known, known + late, known + late):
+        table(spark, "auth_requests", requests).write.mode("overwrite").parquet(str(tmp_path / "auth_requests.parquet"))
+        accounts.write_signups(spark, str(tmp_path), str(tmp_path / "out"))
+    users = spark.read.parquet(str(tmp_path / "out" / "users")).orderBy("user_row_id").collect()
+    assert [(r.user_row_id, r.email) for r in users] == [(8, "a"), (9, "b"), (10, "c")]
+
+
+def test_capture_export_replaces_its_files(spark, tmp_path):
+    root, out = data_dir("sf0.001"), str(tmp_path)
+    for _ in range(2):
+        capture_export.write_capture_export(spark, root, out, zone="Asia/Tokyo")
+    exported = capture_export.capture_export(spark, root, zone="Asia/Tokyo")
+    assert batches.read_back_check(exported, out).count() == 0
+    assert spark.read.text(f"{out}/json", wholetext=True).count() == exported.count() > 0
+    assert spark.read.parquet(f"{out}/rejects").select("reason").distinct().count() > 3

@@ -38,6 +38,21 @@ def with_parsed(df: DataFrame, src: str, out: str) -> DataFrame:
     return df.withColumn(out, F.when(whole, F.variant_get(F.col(raw), "$[0]", "variant"))).drop(raw, mark)
 
 
+def as_document(src: Column, array: str) -> Column:
+    """A JSON text of any size as struct: ``d``, whose field ``array`` holds the elements of that
+    array of the text's object, each a VARIANT, and ``whole``, null unless the text is exactly one
+    JSON value. A VARIANT of the whole text could hold 128 MB only."""
+    # As in with_parsed, only a text that is one value leaves what follows it in place.
+    around = F.concat(F.lit('{"d":'), src, F.lit(',"whole":"'), F.sha2(src, 256), F.lit('"}'))
+    found = F.from_json(around, f"d struct<{array} array<variant>>, whole string", {"maxStringLen": str((1 << 31) - 1)})
+    return F.when(found["whole"] == F.sha2(src, 256), found)
+
+
+def is_falsy_text(src: Column) -> Column:
+    """Whether a valid JSON text is null, '', false, 0, [] or {}."""
+    return src.rlike(r'^\s*(null|""|false|\[\s*\]|\{\s*\}|-?0(\.0*)?([eE][+-]?[0-9]+)?)\s*$')
+
+
 def kind(v: Column) -> Column:
     """JSON type of a VARIANT: object, array, null, boolean, string or number; SQL
     null for a missing value."""

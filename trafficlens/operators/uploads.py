@@ -43,20 +43,19 @@ def check_uploads(uploads: DataFrame, accounts: DataFrame) -> DataFrame:
     reqs = uploads.withColumn("api_key", bearer_key(F.col("auth_header")))
     owners = key_owners(accounts)
     j = reqs.join(owners, reqs["api_key"] == owners["_api"], "left")
-    j = jsonfn.with_parsed(j, "body", "_body")
-    body = F.col("_body")
+    body = F.col("body")
     status = (F.when(~F.coalesce(F.col("content_type") == JSON_CONTENT_TYPE, F.lit(False)),
                      "bad_content_type")
               .when(F.col("api_key").isNull(), "missing_bearer")
               .when(F.col("_api").isNull(), "invalid_key")
-              .when(body.isNull(), "malformed_body")
-              .when(~jsonfn.truthy(body), "empty_body")
+              .when(jsonfn.as_document(body, "file").isNull(), "malformed_body")
+              .when(jsonfn.is_falsy_text(body), "empty_body")
               .otherwise("accepted"))
     known = F.col("_api").isNotNull() & (F.col("api_key") != "")
     return j.select("*", status.alias("status"),
                     F.when(known, F.col("user_row_id")).alias("_uid"),
                     F.when(known, F.col("email")).alias("_email")) \
-        .drop("_api", "user_row_id", "email", "_body") \
+        .drop("_api", "user_row_id", "email") \
         .withColumnRenamed("_uid", "user_row_id").withColumnRenamed("_email", "email")
 
 
@@ -123,14 +122,11 @@ def payload_packets(uploads: DataFrame) -> DataFrame:
     ``reject`` (why not) and ``items``, the array of typed ten-field packet structs in
     array order. Non-object elements give all-null structs. Computed per row with
     higher-order functions, so no shuffle is needed."""
-    staged = jsonfn.with_parsed(uploads, "body", "_v")
-    staged = staged.withColumn("_f", jsonfn.field(F.col("_v"), "file"))
-    v, f = F.col("_v"), F.col("_f")
+    staged = uploads.withColumn("_document", jsonfn.as_document(F.col("body"), "file"))
+    file = F.col("_document.d.file")
     reject = (F.when(F.col("body").isNull(), "null_body")
-              .when(v.isNull(), "malformed_body")
-              .when(~F.coalesce(jsonfn.kind(v) == "object", F.lit(False)), "not_object")
-              .when(~F.coalesce(jsonfn.kind(f) == "array", F.lit(False)), "no_file_array"))
-    arr = F.variant_get(f, "$", "array<variant>")
-    items = F.transform(arr, lambda e: F.struct(*[_typed_field(e, n).alias(n) for n in PACKET_FIELDS]))
-    staged = staged.withColumn("reject", reject)
-    return staged.withColumn("items", F.when(F.col("reject").isNull(), items)).drop("_v", "_f")
+              .when(F.col("_document").isNull(), "malformed_body")
+              .when(~F.col("body").rlike(r"^\s*\{"), "not_object")
+              .when(file.isNull(), "no_file_array"))
+    items = F.transform(file, lambda e: F.struct(*[_typed_field(e, n).alias(n) for n in PACKET_FIELDS]))
+    return staged.withColumn("reject", reject).withColumn("items", items).drop("_document")

@@ -8,10 +8,8 @@ and one reject row naming the problem.
 
 from __future__ import annotations
 
-import os
 import struct
 from collections.abc import Iterator
-from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
@@ -28,12 +26,7 @@ RECORD_SCHEMA = T.StructType([
     T.StructField("error", T.StringType())])
 
 
-def _split(root: str):
-    prefix = urlsplit(root).path.rstrip("/") + "/"
-
-    def rel(path: str) -> str:
-        return unquote(urlsplit(path).path).removeprefix(prefix)
-
+def _split():
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rb in batches:
             out = {f.name: [] for f in RECORD_SCHEMA.fields}
@@ -42,11 +35,10 @@ def _split(root: str):
                 for k, v in zip(out, vals):
                     out[k].append(v)
 
-            paths = rb.column("path").to_pylist()
+            names = rb.column("path").to_pylist()
             contents = rb.column("content")
-            for i, path in enumerate(paths):
+            for i, name in enumerate(names):
                 data = contents[i].as_py() or b""
-                name = rel(path)
                 if len(data) < 24:
                     add(name, None, None, None, None, None, "short_header")
                     continue
@@ -81,9 +73,12 @@ def _split(root: str):
 def scan_capture_files(spark: SparkSession, root: str) -> DataFrame:
     """Every record of every capture file under ``root`` (recursively), with
     ``error`` set on rows that report a file or record problem instead."""
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-             .select("path", "content"))
-    return files.mapInArrow(_split(root if urlsplit(root).scheme else os.path.abspath(root)), RECORD_SCHEMA)
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(root)
+    folder = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(folder).toString()
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root).select(
+        F.substring("path", len(folder.rstrip("/")) + 2, 1 << 30).alias("path"), "content")
+    return files.mapInArrow(_split(), RECORD_SCHEMA)
 
 
 def capture_records(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from trafficlens.sources.tables import plain_path
+
 TRACE = r"^\[([^\]]*)\] "
 ALERT = r"^ALERT (\S+) Source=(\S+) (\S+)=(-?[0-9]+)$"
 
@@ -18,7 +20,7 @@ def parse_consoles(spark: SparkSession, root: str) -> DataFrame:
     """One row per alert line: sensor_id (file name without extension), line_no,
     trace_line_no, timestamp of that trace line, src_ip, rule, metric, value."""
     files = (spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
-             .select(F.regexp_replace(F.element_at(F.split(F.input_file_name(), "/"), -1), r"\.[^.]*$", "")
+             .select(F.regexp_replace(F.element_at(F.split(plain_path(F.input_file_name()), "/"), -1), r"\.[^.]*$", "")
                      .alias("sensor_id"), F.split("value", "\n", -1).alias("lines")))
     lines = files.select("sensor_id", F.posexplode("lines").alias("_i", "text")).withColumn(
         "line_no", (F.col("_i") + 1).cast("long"))

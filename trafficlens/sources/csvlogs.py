@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from trafficlens.schema import PACKET_FIELD_TYPES, PACKET_FIELDS
+from trafficlens.sources.tables import plain_path
 
 HEADER = ",".join(PACKET_FIELDS)
 _INT = r"^-?[0-9]+$"
@@ -29,7 +30,7 @@ def scan_csv_logs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame,
     """(rows, quarantine, rejected files) for every ``*.csv`` under ``root``."""
     files = (spark.read.option("recursiveFileLookup", "true")
              .option("pathGlobFilter", "*.csv").text(root, wholetext=True)
-             .select(F.input_file_name().alias("path"), "value"))
+             .select(plain_path(F.input_file_name()).alias("path"), "value"))
     parts = F.split(F.col("path"), "/")
     files = files.select(
         F.element_at(parts, -2).alias("sensor_id"),

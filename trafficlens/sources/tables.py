@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from trafficlens.schema import TABLES
 
@@ -16,6 +17,11 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def plain_path(path: Column) -> Column:
+    """A file's path as it was named, from the encoded form that the text readers report."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def prepare(spark: SparkSession) -> None:
     """Session settings the jobs depend on: UTC session time (day and hour buckets are
     computed in UTC) and JSON duplicate keys resolved to the last value."""
@@ -29,15 +35,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
 
 
-def append_new(rows: DataFrame, path: str, key: str | list[str]) -> None:
-    """Append the rows whose ``key`` the Parquet table at ``path`` doesn't hold yet, so that a job
-    can run again over old and new input. The first call makes the table. One writer at a time."""
-    spark = rows.sparkSession
+def known_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of the Parquet table at ``path``; none if there is no table yet."""
     try:
-        known = spark.read.schema(rows.schema).parquet(path).select(key)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
-    else:
-        rows = rows.join(known, key, "left_anti").select(*rows.columns)
-    rows.write.mode("append").parquet(path)
+        return spark.createDataFrame([], schema)
+
+
+def append_new(rows: DataFrame, path: str, key: str | list[str]) -> None:
+    """Append the rows whose ``key`` the Parquet table at ``path`` doesn't hold yet, so that a job
+    can run again over old and new input. The first call makes the table. One writer at a time."""
+    known = known_rows(rows.sparkSession, path, rows.schema).select(key)
+    rows.join(known, key, "left_anti").select(*rows.columns).write.mode("append").parquet(path)
