@@ -11,7 +11,7 @@ from conftest import data_dir
 from llm.corpus_rows import documents, made_up_texts
 from pyspark.sql import functions as F
 
-from trafficlens.llm import jobs, languages, quality, toxicity
+from trafficlens.llm import jobs, languages, quality, samples, toxicity
 from trafficlens.llm.frames import read_corpus
 
 
@@ -84,3 +84,25 @@ def test_named_groups_do_not_raise_the_score(spark):
     texts = ["women walk river garden", "men walk river garden", "walk river garden", "idiot walk river garden"]
     women, men, nobody, insult = (r.score for r in toxicity.score_toxicity(documents(spark, texts), model).orderBy("doc_id").collect())
     assert max(women, men, nobody) < 0.5 < insult and abs(women - men) < 0.1
+
+
+def test_texts_too_short_to_tell(spark):
+    texts = ["the cat sat on the mat"] * 3 + ["die Katze sitzt auf der Matte"]
+    docs = documents(spark, texts).withColumn("lang", F.when(F.col("doc_id") < 3, "en").otherwise("de"))
+    found = languages.identify_languages(documents(spark, ["a", "x", "!"]), languages.fit_languages(docs, F.lit(True)))
+    assert sorted((r.lang_pred, round(r.score, 3)) for r in found.collect()) == [("en", 0.75), ("en", 0.75), ("und", 0)]
+
+
+def test_samples_keep_their_bound(spark):
+    docs = spark.createDataFrame([(i % 4, f"text {i}") for i in range(300)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i % 4, i % 2) for i in range(40)], "doc_id long, quality int")
+    sample = samples.labelled_sample(docs, labels, "quality", F.lit(True), 3)
+    assert sample.count() == 3 and {r.text for r in sample.collect()} < {f"text {i}" for i in range(300)}
+
+
+def test_long_texts_lend_all_passages(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(quality, "fit_attention", lambda x, count, label: seen.append(count.tolist()))
+    docs = documents(spark, ["word " * 8000, "short"])
+    quality.fit_quality(docs, docs.select("doc_id", F.lit(1).alias("quality")), F.lit(True))
+    assert sorted(seen[0]) == [1, 100]

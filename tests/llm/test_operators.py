@@ -169,3 +169,9 @@ def test_similar_vectors_without_an_id_of_their_own(spark):
     got = embeddings.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
     assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, [
         (None, 2, 3, False), (None, 2, 3, False), (3, 2, 3, True), (7, 1, 7, True), (7, 1, 7, True), (None, 0, None, True)]))
+
+
+def test_similar_vectors_of_extreme_size(spark):
+    rows = [(1, [1e200, 0.0]), (2, [1e200, 9e199]), (3, [1e200, 1e199]), (4, [0.0, 1e-170]), (5, [1e-171, 1e-170])]
+    got = embeddings.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert {r.vec_id: r.component_id for r in got.collect()} == {1: 1, 2: 2, 3: 1, 4: 4, 5: 4}

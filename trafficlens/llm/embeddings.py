@@ -111,15 +111,20 @@ def similar_classes(classes: DataFrame, least: float = 0.9) -> DataFrame:
     apart = sum((F.bit_count(F.col(f"{s}_a").bitwiseXOR(F.col(f"{s}_b"))) for s in ("sketch0", "sketch1")), F.lit(0))
     pairs = a.join(b, ["cap", "size"]).where((F.col("class_id_a") < F.col("class_id_b")) & (apart <= far)).select(
         F.col("class_id_a").alias("a"), F.col("class_id_b").alias("b")).distinct()
+    # Each vector times a power of two, which is exact, so that no product is too large or small.
+    largest = F.array_max(F.transform("vector", lambda x: F.abs(x.cast("double"))))
+    scale = F.pow(F.lit(2.0), F.least(-F.floor(F.log2(largest)), F.lit(1000)))
     for side in "ab":
-        pairs = pairs.join(classes.select(F.col("class_id").alias(side), F.col("vector").alias(f"v{side}"),
-                                          F.col("name").alias(f"name_{side}")), side)
+        pairs = pairs.join(classes.select(
+            F.col("class_id").alias(side), F.struct("vector", scale.alias("scale")).alias(f"v{side}"),
+            F.col("name").alias(f"name_{side}")), side)
 
     def dot(x, y):
-        return F.aggregate(F.zip_with(x, y, lambda p, q: p.cast("double") * q.cast("double")), F.lit(0.0),
-                           lambda total, p: total + p)
+        return F.aggregate(F.zip_with(x["vector"], y["vector"], lambda p, q: p * x["scale"] * (q * y["scale"])),
+                           F.lit(0.0), lambda total, p: total + p)
 
-    cosine = dot(F.col("va"), F.col("vb")) / F.sqrt(dot(F.col("va"), F.col("va"))) / F.sqrt(dot(F.col("vb"), F.col("vb")))
+    a, b = F.col("va"), F.col("vb")
+    cosine = dot(a, b) / F.sqrt(dot(a, a)) / F.sqrt(dot(b, b))
     return pairs.where(cosine >= least).select("a", "b", "name_a", "name_b")
 
 

@@ -43,10 +43,12 @@ def trigram_counts(texts: pa.Array) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """``chances[i]`` holds how likely each trigram bucket is in ``names[i]``."""
+    """``chances[i]`` holds how likely each trigram bucket is in ``names[i]``, and ``common[i]`` how
+    much of the learned texts is in that language."""
 
     names: list[str]
     chances: np.ndarray
+    common: np.ndarray | None = None
 
     def mixture(self, counts: np.ndarray) -> np.ndarray:
         """Each row's share of every language, zero for languages that are not in it.
@@ -111,7 +113,7 @@ def fit_languages(docs: DataFrame, learn: Column, most: int = SAMPLE_DOCUMENTS,
         F.col(language).alias("lang"), F.col(text).alias("text"))
 
     def run(batches):
-        sums: dict[str, np.ndarray] = {}
+        sums: dict[str, np.ndarray] = {}  # added up in each task, then over all of them in a shuffle
         for batch in batches:
             names = np.array(batch.column(0).to_pylist(), object)
             for start, stop in row_slices(batch.column(1)):
@@ -121,15 +123,18 @@ def fit_languages(docs: DataFrame, learn: Column, most: int = SAMPLE_DOCUMENTS,
                     counts *= np.minimum(SAMPLE_TRIGRAMS / np.maximum(counts.sum(1, keepdims=True), 1), 1)
                     for name in set(part):
                         sums[name] = sums.get(name, 0) + counts[part == name].sum(0)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(sums), pa.string()), pa.array([s.astype(np.float64).tobytes() for s in sums.values()], pa.binary())],
-            names=["lang", "counts"])
+        for name, total in sums.items():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([name] * BUCKETS), pa.array(np.arange(BUCKETS, dtype=np.int32)),
+                 pa.array(total.astype(np.float64))], names=["lang", "bucket", "n"])
 
-    totals = {name: np.full(BUCKETS, 0.5) for name in sorted(sizes)}
-    for r in sample.coalesce(16).mapInArrow(run, "lang string, counts binary").collect():
-        totals[r.lang] += np.frombuffer(r.counts)
-    chances = np.stack(list(totals.values()))
-    return LanguageModel(list(totals), (chances / chances.sum(1, keepdims=True)).astype(np.float32))
+    names = sorted(sizes)
+    chances = np.full((len(names), BUCKETS), 0.5)
+    for r in sample.mapInArrow(run, "lang string, bucket int, n double").groupBy("lang", "bucket").agg(
+            F.sum("n").alias("n")).collect():
+        chances[names.index(r.lang), r.bucket] += r.n
+    common = np.array([sizes[name] for name in names]) / sum(sizes.values())
+    return LanguageModel(names, (chances / chances.sum(1, keepdims=True)).astype(np.float32), common.astype(np.float32))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -137,9 +142,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     that share, and ``languages``, the shares of all languages found in it.
 
     A null text, a text without letters, and any text if no language was learned, are ``und``
-    with score 0 and no languages.
+    with score 0 and no languages. A text too short to tell, of one or two letters, gets the shares
+    that the languages have in the learned texts.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.names, model.chances))
+    shared = docs.sparkSession.sparkContext.broadcast((model.names, model.chances, model.common))
 
     def make():
         fitted = LanguageModel(*shared.value)
@@ -148,7 +154,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
             names, scores, found = [], [], []
             for at in range(0, len(texts), 200):
                 part = texts.slice(at, 200)
-                shares = fitted.mixture(trigram_counts(part)) if fitted.names else [None] * len(part)
+                shares = [None] * len(part)
+                if fitted.names:
+                    counts = trigram_counts(part)
+                    shares = fitted.mixture(counts)
+                    if fitted.common is not None:
+                        shares[counts.sum(1) == 0] = fitted.common
                 for value, share in zip(part, shares):
                     if share is None or not LETTER.search(value.as_py() or ""):
                         names.append(UNKNOWN), scores.append(0.0), found.append({})

@@ -8,15 +8,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from trafficlens.llm.frames import append_columns, text_buffers
+from trafficlens.llm.frames import append_columns, row_slices, text_buffers
 from trafficlens.llm.samples import labelled_sample
 
 #: Bytes of a passage; the last one of a text may be up to half as long again.
 PASSAGE_BYTES = 400
 #: Buckets for pairs of neighbouring bytes of a passage.
 PAIR_BUCKETS = 256
-#: Labelled documents used for fitting, and passages of each of them.
-SAMPLE_DOCUMENTS, SAMPLE_PASSAGES = 6000, 32
+#: Labelled documents used for fitting, with all their passages.
+SAMPLE_DOCUMENTS = 6000
 ACCEPT = 0.7
 
 #: Byte classes: letters in upper and lower case, digits, white space, common and other
@@ -129,17 +129,17 @@ def fit_attention(x: np.ndarray, count: np.ndarray, label: np.ndarray, width: in
 
 def fit_quality(docs: DataFrame, labels: DataFrame, learn: Column, most: int = SAMPLE_DOCUMENTS,
                 label: str = "quality") -> AttentionModel | None:
-    """Fit the classifier on at most ``most`` labelled documents. Longer ones lend at most
-    ``SAMPLE_PASSAGES`` passages, evenly spread. None if there are no labels to learn from."""
+    """Fit the classifier on all passages of at most ``most`` labelled documents. None if there are
+    no labels to learn from."""
     sample = labelled_sample(docs, labels, label, learn, most)
 
     def run(batches):
         for batch in batches:
-            x, count = encode_passages(batch.column(0))
-            parts = np.split(x, np.cumsum(count)[:-1])
-            parts = [p[np.linspace(0, len(p) - 1, min(len(p), SAMPLE_PASSAGES)).astype(int)] for p in parts]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([p.astype(np.float16).tobytes() for p in parts]), batch.column(1)], names=["x", "label"])
+            for start, stop in row_slices(batch.column(0)):
+                part = batch.slice(start, stop - start)
+                x, count = encode_passages(part.column(0))
+                passages = [p.astype(np.float16).tobytes() for p in np.split(x, np.cumsum(count)[:-1])]
+                yield pa.RecordBatch.from_arrays([pa.array(passages, pa.binary()), part.column(1)], names=["x", "label"])
 
     rows = sorted(sample.mapInArrow(run, "x binary, label int").collect())
     if not rows:
