@@ -35,6 +35,15 @@ def anchored_windows(packets: DataFrame, keys: list[str] | None = None,
     return assign_anchor(packets, anchors, keys, ts_col, width_us)
 
 
+def distinct_in_windows(packets: DataFrame, width_us: int = WINDOW_US, keys: list[str] | None = None,
+                        id_col: str = "packet_id", ts_col: str = "ts_us") -> DataFrame:
+    """One row per distinct ``id_col`` with its window, partitioned by window."""
+    keys = keys or DETECT_KEYS
+    win_keys = keys + ["anchor_us"]
+    windowed = anchored_windows(packets, keys, ts_col, width_us)
+    return windowed.repartition(*win_keys).dropDuplicates(win_keys + [ts_col, id_col])
+
+
 def detection_counters(packets: DataFrame, width_us: int = WINDOW_US,
                        keys: list[str] | None = None, id_col: str = "packet_id",
                        ts_col: str = "ts_us") -> DataFrame:
@@ -49,9 +58,7 @@ def detection_counters(packets: DataFrame, width_us: int = WINDOW_US,
     """
     keys = keys or DETECT_KEYS
     win_keys = keys + ["anchor_us"]
-    windowed = anchored_windows(packets, keys, ts_col, width_us)
-    windowed = (windowed.repartition(*win_keys)
-                .dropDuplicates(win_keys + [ts_col, id_col]))
+    windowed = distinct_in_windows(packets, width_us, keys, id_col, ts_col)
     order = [F.col(ts_col), F.col(id_col)]
     w = Window.partitionBy(*win_keys).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
@@ -92,16 +99,16 @@ def alerts(counters: DataFrame, rules=RULES, limits: dict | None = None,
     return out.select(*keep, "rule", "metric", "value", "line")
 
 
-def source_window_stats(counters: DataFrame) -> DataFrame:
-    """One row per detection window from :func:`detection_counters` rows: packets,
+def source_window_stats(packets: DataFrame) -> DataFrame:
+    """One row per detection window: packets,
     distinct non-null ports, SYN packets, last time and bytes (the state just before
-    the window resets). Grouping by the window key reuses the counters' partitioning."""
-    return (counters.groupBy("sensor_id", "src_ip", "anchor_us").agg(
+    the window resets). Rows are partitioned by window already when they are counted."""
+    return distinct_in_windows(packets).groupBy("sensor_id", "src_ip", "anchor_us").agg(
         F.count(F.lit(1)).alias("packets"),
-        F.max("unique_ports").alias("unique_ports"),
-        F.max("syn_count").alias("syn_count"),
+        F.count_distinct("dst_port").alias("unique_ports"),
+        F.count_if(is_syn()).alias("syn_count"),
         F.max("ts_us").alias("last_us"),
-        F.coalesce(F.sum("packet_size").cast("long"), F.lit(0).cast("long")).alias("bytes")))
+        F.coalesce(F.sum("packet_size").cast("long"), F.lit(0).cast("long")).alias("bytes"))
 
 
 def syn_packets(packets: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ def running_syn_count(spark: SparkSession, root: str) -> DataFrame:
 
 def source_window_stats(spark: SparkSession, root: str) -> DataFrame:
     """One row per detection window: packets, distinct ports, SYNs, last time, bytes."""
-    return detect.source_window_stats(counters(spark, root)).select(
+    return detect.source_window_stats(packets(spark, root, COUNTER_INPUT)).select(
         "sensor_id", "src_ip", "anchor_us", "packets", "unique_ports", "syn_count",
         "last_us", "bytes")
 

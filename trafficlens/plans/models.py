@@ -32,11 +32,11 @@ def window_features(spark: SparkSession, root: str) -> DataFrame:
     more than half of its labelled packets say so, Normal if it has labelled packets
     otherwise, null without labelled packets."""
     cols = detection.COUNTER_INPUT + ["label"]
-    c = detect.detection_counters(detection.packets(spark, root, cols))
+    c = detect.distinct_in_windows(detection.packets(spark, root, cols))
     flags = F.col("tcp_flags")
     g = c.groupBy(*KEYS).agg(
-        F.count(F.lit(1)).alias("packets"), F.max("unique_ports").alias("unique_ports"),
-        F.max("syn_count").alias("syn_count"),
+        F.count(F.lit(1)).alias("packets"), F.count_distinct("dst_port").alias("unique_ports"),
+        F.count_if(detect.is_syn()).alias("syn_count"),
         F.coalesce(F.sum("packet_size"), F.lit(0)).alias("bytes"),
         (F.max("ts_us") - F.min("ts_us")).alias("span_us"),
         F.count_distinct("dst_ip").alias("dst_hosts"),

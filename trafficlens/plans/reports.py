@@ -81,10 +81,12 @@ def top_talkers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 def sensor_hourly_traffic(spark: SparkSession, root: str) -> DataFrame:
     """Traffic per sensor and UTC hour. Copies are removed first (a balanced shuffle
     on packet_id); the counts then aggregate map-side before the shuffle by hour."""
-    p = detection.distinct_packets(spark, root, ["packet_id", "sensor_id", "ts_us"] + PACKET_FIELDS)
     any_null = F.lit(False)
     for c in PACKET_FIELDS:
         any_null = any_null | F.col(c).isNull()
+    p = detection.packets(spark, root).select(
+        "packet_id", "sensor_id", "ts_us", "packet_size", "src_ip", "dst_ip", "tcp_flags",
+        any_null.alias("any_null")).dropDuplicates(["packet_id"])
     flags = F.col("tcp_flags")
     return p.groupBy("sensor_id", hour_of("ts_us").alias("hour_us")).agg(
         F.count(F.lit(1)).alias("packets"),
@@ -93,7 +95,7 @@ def sensor_hourly_traffic(spark: SparkSession, root: str) -> DataFrame:
         F.count_distinct("dst_ip").alias("destinations"),
         F.count_if(F.coalesce(flags.bitwiseAND(2) != 0, F.lit(False))).alias("syn_packets"),
         F.count_if(F.coalesce(flags.bitwiseAND(4) != 0, F.lit(False))).alias("resets"),
-        F.count_if(any_null).alias("null_rows"))
+        F.count_if("any_null").alias("null_rows"))
 
 
 def attacker_targets(spark: SparkSession, root: str) -> DataFrame:
