@@ -26,9 +26,19 @@ def new_rows(spark: SparkSession, table: str, folder: str, key: str, files_per_b
 
 
 def run_writer(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process everything that is available now, from where ``checkpoint`` stands."""
+    """Process everything that is available now, from where ``checkpoint`` stands.
+
+    The first run fixes how many parts the state has. Each costs time in every micro-batch, so
+    there are no more than the cluster has cores.
+    """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", min(int(parts), spark.sparkContext.defaultParallelism))
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+    query.awaitTermination()
 
 
 def run_available(stream: DataFrame, step: Callable[[DataFrame, int], None], checkpoint: str) -> None:
