@@ -1,12 +1,15 @@
-"""Jobs that check the alerts themselves: corrections after late packets, and how well each rule's
-limit separates labelled traffic."""
+"""Jobs that check the alerts themselves: corrections after late packets, how well each rule's limit
+separates labelled traffic, and which labelled attacks the rules caught."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from trafficlens.operators import detect
+from trafficlens.operators.graph import connected_components
+from trafficlens.operators.sessions import sessionize
 from trafficlens.plans import detection
+from trafficlens.session import checkpoint_dir
 
 CUTOFF_US = 1_772_928_000_000_000  # 2026-03-08 00:00 UTC
 REPORT_COLUMNS = ["sensor_id", "packet_id", "rule", "src_ip", "ts_us", "value"]
@@ -90,6 +93,44 @@ def rule_tuning(spark: SparkSession, root: str) -> DataFrame:
         F.try_divide(hits, F.col("anomalies")).alias("recall"))
 
 
+def attack_coverage(spark: SparkSession, root: str, gap_us: int = 60_000_000) -> DataFrame:
+    """Each labelled attack, and whether the alert rules caught it, which ones, and how many of its
+    packets passed before the first alert.
+
+    Packets labelled as anomalies belong to one attack if they share a source or a target within
+    ``gap_us``, directly or through others. Packets of one source (or target) without a longer
+    pause are one run, so only runs have to be linked, not packets.
+    """
+    checkpoint_dir(spark)
+    fired = F.array_compact(F.array(*[F.when(F.col(counter) > limit, F.lit(rule))
+                                      for rule, _, counter, limit in detect.RULES]))
+    c = detect.detection_counters(detection.packets(spark, root, [*detection.COUNTER_INPUT, "label"]))
+    p = c.where(F.col("label") == "Anomaly").select("packet_id", "sensor_id", "ts_us", "src_ip", "dst_ip", fired.alias("fired"))
+
+    def run(ip, number, target):
+        return F.struct("sensor_id", F.col(ip).alias("ip"), F.col(number).alias("run"), F.lit(target).alias("target"))
+
+    p = sessionize(p, ["sensor_id", "src_ip"], "ts_us", gap_us, "from_no").withColumn("source", run("src_ip", "from_no", False))
+    p = p.checkpoint()
+    aimed = sessionize(p.where(F.col("dst_ip").isNotNull()), ["sensor_id", "dst_ip"], "ts_us", gap_us, "to_no")
+    links = aimed.select("source", run("dst_ip", "to_no", True).alias("aim")).unionByName(
+        p.where(F.col("dst_ip").isNull()).select("source", F.col("source").alias("aim")))
+    attack = connected_components(links, "source", "aim").select(F.col("node").alias("source"), F.col("label").alias("attack"))
+    p = p.join(attack, "source").withColumn("at", F.struct("ts_us", "packet_id"))
+    attacks = p.groupBy("attack").agg(
+        F.min("packet_id").alias("attack_id"), F.first("sensor_id").alias("sensor_id"), F.min("ts_us").alias("start_us"),
+        F.max("ts_us").alias("end_us"), F.count(F.lit(1)).alias("packets"), F.count_distinct("src_ip").alias("sources"),
+        F.count_distinct("dst_ip").alias("targets"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("fired")))).alias("rules"),
+        F.min(F.when(F.size("fired") > 0, F.col("at"))).alias("first_alert"))
+    passed = p.join(attacks.select("attack", "first_alert"), "attack").where(
+        F.col("first_alert").isNull() | (F.col("at") < F.col("first_alert"))).groupBy("attack").agg(
+        F.count(F.lit(1)).alias("missed"))
+    return attacks.join(passed, "attack", "left").select(
+        "attack_id", "sensor_id", "start_us", "end_us", "packets", "sources", "targets", "rules",
+        F.col("first_alert.ts_us").alias("first_alert_us"), F.coalesce("missed", F.lit(0)).cast("long").alias("missed_packets"))
+
+
 def _report_sql(where: str) -> str:
     source = f"(SELECT * FROM packet_log WHERE ts_us < {CUTOFF_US} {where})"
     return detection.SOURCE_ALERTS_SQL.replace("FROM packet_log)", f"FROM {source})", 1)
@@ -121,3 +162,25 @@ SELECT *, CASE WHEN flagged > 0 THEN true_alarms / flagged END AS precision,
        CASE WHEN true_alarms + missed > 0 THEN true_alarms / (true_alarms + missed) END AS recall
 FROM r
 """
+
+ATTACK_COVERAGE_SQL = detection.DETECTION_COUNTERS_SQL + """
+, x AS (SELECT packet_id, sensor_id, ts_us, src_ip, dst_ip, list_filter([
+          CASE WHEN packet_count > 200 THEN 'FloodSuspected' END, CASE WHEN syn_count > 50 THEN 'HighSynRate' END,
+          CASE WHEN unique_ports > 20 THEN 'PortScanSuspected' END], lambda r: r IS NOT NULL) AS fired,
+          ts_us - lag(ts_us) OVER (PARTITION BY sensor_id, src_ip ORDER BY ts_us) > 60000000 AS s,
+          ts_us - lag(ts_us) OVER (PARTITION BY sensor_id, dst_ip ORDER BY ts_us) > 60000000 AS d
+        FROM c WHERE label = 'Anomaly'),
+y AS (SELECT *, 's ' || sensor_id || ' ' || src_ip || ' ' || count(*) FILTER (WHERE s) OVER (
+               PARTITION BY sensor_id, src_ip ORDER BY ts_us) AS a,
+             coalesce('d ' || sensor_id || ' ' || dst_ip || ' ' || count(*) FILTER (WHERE d) OVER (
+               PARTITION BY sensor_id, dst_ip ORDER BY ts_us), 'none ' || packet_id) AS b FROM x),
+e AS MATERIALIZED (SELECT a, b FROM y UNION SELECT b, a FROM y),
+walk(n, reach) AS (SELECT a, a FROM e UNION SELECT e.b, w.reach FROM walk w JOIN e ON e.a = w.n),
+k AS MATERIALIZED (SELECT n AS a, min(reach) AS attack FROM walk GROUP BY n),
+z AS (SELECT *, min((ts_us, packet_id)) FILTER (WHERE len(fired) > 0) OVER (PARTITION BY attack) AS hit FROM y JOIN k USING (a))
+SELECT min(packet_id) AS attack_id, any_value(sensor_id) AS sensor_id, min(ts_us) AS start_us, max(ts_us) AS end_us,
+       count(*) AS packets, count(DISTINCT src_ip) AS sources, count(DISTINCT dst_ip) AS targets,
+       list_sort(list_distinct(flatten(list(fired)))) AS rules, any_value(hit[1]) AS first_alert_us,
+       count(*) FILTER (WHERE hit IS NULL OR (ts_us, packet_id) < hit) AS missed_packets
+FROM z GROUP BY attack
+"""

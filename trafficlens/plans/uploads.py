@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from trafficlens.functions import jsonfn
 from trafficlens.operators import detect, uploads as U
 from trafficlens.schema import PACKET_FIELDS
 from trafficlens.sources.tables import append_new, read_table
@@ -65,8 +66,7 @@ def payload_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _accepted_payload(spark: SparkSession, root: str) -> DataFrame:
-    acc = validated(spark, root).where(F.col("status") == "accepted").select("request_id")
-    return _payload(spark, root).join(acc, "request_id", "left_semi")
+    return U.payload_packets(validated(spark, root).where(F.col("status") == "accepted"))
 
 
 def upload_batch_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -117,6 +117,36 @@ def payload_alerts(spark: SparkSession, root: str) -> DataFrame:
                     F.inline(F.filter(F.array(*entries), lambda x: x.isNotNull())))
 
 
+VERDICTS = ("Anomaly", "Normal")
+
+
+def verdict_review(spark: SparkSession, root: str) -> DataFrame:
+    """Every accepted upload with the model's verdict and the alert rules its packets raise, to find
+    attacks that either of them misses. Uploads without a verdict keep their rules.
+
+    The verdict is the text ``Anomaly`` or ``Normal`` under ``prediction`` of the model's reply, else
+    under ``output``; anything else is no verdict.
+    """
+    rules = payload_alerts(spark, root).groupBy("request_id").agg(F.sort_array(F.collect_set("rule")).alias("rules"))
+    replies = U.envelope(U.latest_reply(read_table(spark, root, "model_replies"))).select("request_id", "outcome", "output")
+    replies = jsonfn.with_parsed(replies, "output", "_reply")
+
+    def verdict_at(name):
+        value = jsonfn.field(F.col("_reply"), name)
+        word = F.when(jsonfn.kind(value) == "string", F.try_variant_get(value, "$", "string"))
+        return F.when(word.isin(*VERDICTS), word)
+
+    replies = replies.select("request_id", "outcome", F.when(F.col("outcome") == "model_ok", F.coalesce(
+        verdict_at("prediction"), verdict_at("output"))).alias("verdict"))
+    accepted = validated(spark, root).where(F.col("status") == "accepted").select("request_id", "email")
+    alerted, verdict = F.size("rules") > 0, F.col("verdict")
+    review = (F.when(verdict.isNull(), "no_verdict").when((verdict == "Anomaly") & alerted, "both")
+              .when(verdict == "Anomaly", "model_only").when(alerted, "rules_only").otherwise("neither"))
+    return accepted.join(replies, "request_id", "left").join(rules, "request_id", "left").select(
+        "request_id", "email", F.coalesce("outcome", F.lit("no_reply")).alias("outcome"), "verdict",
+        F.coalesce("rules", F.array().cast("array<string>")).alias("rules")).withColumn("review", review)
+
+
 def upload_outcomes_daily(spark: SparkSession, root: str) -> DataFrame:
     """Upload requests per account email and UTC day, by status and scoring outcome."""
     v = validated(spark, root).select("request_id", "received_us", "status", "email")
@@ -300,3 +330,20 @@ SELECT reject, count(*) AS count FROM (
               WHEN json_type(jb, '$.file') IS DISTINCT FROM 'ARRAY' THEN 'no_file_array' END AS reject
   FROM u) WHERE reject IS NOT NULL GROUP BY reject
 """
+
+VERDICT_REVIEW_SQL = "WITH al AS (" + PAYLOAD_ALERTS_SQL + ")" + _UPLOAD_CTE.replace("WITH u AS", ", u AS", 1) + f"""
+, r AS (SELECT * FROM model_replies
+        QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY replied_us DESC, reply_id DESC) = 1),
+e AS (SELECT request_id, {_ENVELOPE_SELECT} FROM r),
+o AS (SELECT *, CASE WHEN outcome = 'model_ok' AND json_type(output) = 'OBJECT' THEN output END AS j FROM e),
+w AS (SELECT request_id, outcome, coalesce(
+        CASE WHEN json_extract(j, '$.prediction')::VARCHAR IN ('"Anomaly"', '"Normal"') THEN j ->> '$.prediction' END,
+        CASE WHEN json_extract(j, '$.output')::VARCHAR IN ('"Anomaly"', '"Normal"') THEN j ->> '$.output' END) AS verdict
+      FROM o),
+g AS (SELECT request_id, list_sort(list(DISTINCT rule)) AS rules FROM al GROUP BY 1)
+SELECT v.request_id, CASE WHEN api_key <> '' THEN kemail END AS email, coalesce(w.outcome, 'no_reply') AS outcome, verdict,
+       coalesce(rules, []) AS rules,
+       CASE WHEN verdict IS NULL THEN 'no_verdict' WHEN verdict = 'Anomaly' AND rules IS NOT NULL THEN 'both'
+            WHEN verdict = 'Anomaly' THEN 'model_only' WHEN rules IS NOT NULL THEN 'rules_only' ELSE 'neither' END AS review
+FROM v LEFT JOIN w USING (request_id) LEFT JOIN g USING (request_id) WHERE v.status = 'accepted'
+"""
