@@ -119,6 +119,9 @@ def test_benchmark_passages(spark):
                     hit.update(range(at, at + n))
                     found.add(str(item))
         assert (r.n_words, r.n_hit, r["items"]) == (len(w), len(hit), sorted(found))
+    whole = {r.doc_id: r for r in decontamination.mark_contamination(documents(spark), tests).collect()}
+    in_passes = decontamination.mark_contamination(documents(spark), tests, most=20)
+    assert {r.doc_id: r for r in in_passes.collect()} == whole
     kept = decontamination.remove_contaminated(documents(spark), tests)
     assert kept.columns == documents(spark).columns and {r.doc_id for r in kept.collect()}.isdisjoint({5, 11})
     assert decontamination.remove_contaminated(documents(spark), tests.limit(0)).count() == len(texts)
