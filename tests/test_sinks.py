@@ -35,6 +35,16 @@ def test_batch_files_read_back_and_rewrite(spark, tmp_path):
     assert files.count() == exported.count()
 
 
+def test_logs_written_by_line_equal_the_exported_texts(spark, tmp_path):
+    root, out = data_dir("sf0.001"), str(tmp_path)
+    exported = batches.batch_export(spark, root).cache()
+    for _ in range(2):
+        batches.write_batch_export(spark, root, out)
+    assert batches.read_back_check(exported, out).count() == 0
+    for kind in ("csv", "json"):
+        assert spark.read.text(f"{out}/{kind}", wholetext=True).count() == exported.count() > 0
+
+
 def test_result_table_keeps_newest_write(spark, tmp_path):
     path = str(tmp_path / "latest")
     cols = "email string, request_id long, write_us long, outcome string, output string, ttl_seconds long"
