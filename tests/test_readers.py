@@ -7,6 +7,7 @@ import struct
 import pytest
 
 from trafficlens.sources import capture, console, csvlogs
+from trafficlens.sources.tables import numbered_lines
 
 NAMES = ["s#1", "s#2", "50% off", "a b+c", "ü%20", "plain"]
 
@@ -62,3 +63,24 @@ def test_consoles_keep_their_names(spark, folder):
     got = console.parse_consoles(spark, str(folder)).collect()
     assert sorted(tuple(r) for r in got) == sorted(
         (name, 2, 1, "t1", "1.1.1.1", "HighSynRate", "SynCount", 51) for name in NAMES)
+
+
+def test_a_large_console_is_read_in_parts(spark, folder):
+    lines = []
+    for i in range(300):
+        lines += [f"[t{i}] 1.1.1.1:1 -> 2.2.2.2:2", "-----"] if i % 40 == 0 else [f"ALERT HighSynRate Source=1.1.1.1 SynCount={i}"]
+    (folder / "a.log").write_text("\n".join(lines) + "\n")
+    limit = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        assert numbered_lines(spark, str(folder)).select("text").rdd.getNumPartitions() > 5
+        got = console.parse_consoles(spark, str(folder)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", limit)
+    want, trace = [], None
+    for n, line in enumerate(lines, 1):
+        if line.startswith("["):
+            trace = (n, line[1:line.index("]")])
+        elif line.startswith("ALERT"):
+            want.append((n, *trace, int(line.rpartition("=")[2])))
+    assert sorted((r.line_no, r.trace_line_no, r.timestamp, r.value) for r in got) == want
