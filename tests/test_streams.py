@@ -6,6 +6,7 @@ from __future__ import annotations
 import json
 import random
 
+import pandas as pd
 import pytest
 from helpers import packet_rows, table
 from pyspark.sql import functions as F
@@ -185,3 +186,25 @@ def test_the_last_reply_wins_and_reads_see_it(spark, tmp_path):
         live = [w for w in log if w[0] <= read["ts_us"] < w[0] + 90 * SECOND]
         found = ("found", live[-1][1], (live[-1][0] + 90 * SECOND - read["ts_us"]) // SECOND) if live else ("not_found", None, None)
         assert got[read["read_id"]] == (found if read["route_path"] != "/x" else ("unknown_route", None, None))
+
+
+def test_hours_of_rows_need_few_timers():
+    class Handle:
+        """Stands in for the engine and counts timers."""
+
+        def __init__(self):
+            self.timers, self.rows = set(), []
+
+        getListState = getValueState = lambda self, name, schema: self
+        appendValue = lambda self, value: self.rows.append(value)
+        registerTimer = lambda self, at: self.timers.add(at)
+
+    times = [START + i * 60 * SECOND for i in range(600)]
+    for job, columns in ((detect.SourceWindows(), {"sensor_id": "a", "src_ip": "b", "packet_id": 1, "port": 1, "syn": True}),
+                         (export.SensorBatches(), {"packet_id": 1, "packet": "{}"}),
+                         (uploads.LiveResults(), {"account": "a", "read_id": 1, "output": "", "error": None, "is_read": True})):
+        handle = Handle()
+        job.init(handle)
+        list(job.handleInputRows((0,), iter([pd.DataFrame({"ts_us": times} | columns)]), None))
+        assert len(handle.rows) == len(handle.timers) == 1
+        assert min(handle.timers) * 1000 <= START + 60 * SECOND
