@@ -183,3 +183,13 @@ def test_code_replay_matches_sequential_loop(spark):
     c = accounts.classify_requests(table(spark, "auth_requests", auth))
     got = {r["auth_id"]: r["status"] for r in accounts.code_lifecycle(c).collect()}
     assert got == _sequential_codes(events)
+
+
+def test_packets_that_come_once_are_not_shuffled_again(spark):
+    from helpers import packet_rows, table
+    from trafficlens.operators.ingest import classify_packets, with_reason
+
+    packets = packet_rows(spark, [{"packet_id": 1, "sensor_id": "sn-0"}, {"packet_id": 1, "sensor_id": "sn-0"}])
+    sensors = table(spark, "sensors", [{"sensor_id": "sn-0"}])
+    assert [r.reason for r in with_reason(packets, sensors).collect()] == ["bad_timestamp"] * 2
+    assert [r.reason for r in classify_packets(packets, sensors).collect()] == ["bad_timestamp"]
