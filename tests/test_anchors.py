@@ -110,3 +110,22 @@ def test_empty_input_keeps_schema(spark):
     df = detect.detection_counters(packet_rows(spark, []))
     assert df.count() == 0
     assert {"anchor_us", "packet_count", "unique_ports", "syn_count"} <= set(df.columns)
+
+
+def test_shuffles_of_large_tables_are_cut_finer_than_the_session_asks(spark):
+    from pyspark.sql import functions as F
+
+    from trafficlens.sources.tables import prepare
+
+    prepare(spark)
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    least = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    spark.conf.set(size, "20000")
+    spark.conf.set(least, "10000")
+    try:
+        rows = spark.range(300_000).repartition("id")
+        used = rows.select("id", F.spark_partition_id().alias("p")).groupBy("p").count().count()
+    finally:
+        spark.conf.unset(size)
+        spark.conf.unset(least)
+    assert used > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
