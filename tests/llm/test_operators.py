@@ -74,6 +74,23 @@ def test_round_trip_and_token_files(spark, tmp_path):
         start += len(want)
 
 
+def test_token_files_are_read_once(spark, tmp_path):
+    token_files.write_token_files(documents(spark, made_up_texts(40)), str(tmp_path / "tokens"), TOKENIZER, 2, files=3)
+    rows = token_files.read_token_files(spark, str(tmp_path / "tokens"))
+    rows.collect()
+    final = rows._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("Scan orc") == final.count("ReusedExchange") == 1
+
+
+def test_words_and_their_punctuation_encode_like_the_whole_text():
+    # Made up: letters, digits, marks and quotes in every order that the split pattern tells apart.
+    parts = ["word", "Ünï", "12", ",", "'s", "'", "...", "-", "ª", "\u0301", "x'll"]
+    text = " ".join(a + b + c for a in parts for b in parts for c in parts)
+    encoder = bpe.StreamingEncoder(bpe.Vocabulary(open(TOKENIZER, encoding="utf-8").read()))
+    ids = np.frombuffer(b"".join(bpe.encode_pieces(encoder, text)), "<i4").tolist()
+    assert ids == encoder.vocabulary.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_fingerprints_and_groups(spark):
     import re
 
