@@ -29,3 +29,9 @@ def test_quality_and_repeated_runs(spark, tmp_path, name, accuracy, area):
         assert quality["balanced_accuracy"] >= accuracy and quality["roc_auc"] >= area, quality
         runs.append({tuple(r[k] for k in keys): (r.prediction, round(r.score, 9)) for r in rows.collect()})
     assert runs[0] == runs[1]
+
+
+def test_few_rows_are_trained_on_in_few_parts(spark):
+    rows = spark.range(12_000).repartition(300)
+    assert models.for_training(rows, 12_000, ["id"]).rdd.getNumPartitions() == 2
+    assert models.for_training(rows.limit(10), 10, ["id"]).rdd.getNumPartitions() == 1
