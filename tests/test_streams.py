@@ -208,3 +208,22 @@ def test_hours_of_rows_need_few_timers():
         list(job.handleInputRows((0,), iter([pd.DataFrame({"ts_us": times} | columns)]), None))
         assert len(handle.rows) == len(handle.timers) == 1
         assert min(handle.timers) * 1000 <= START + 60 * SECOND
+
+
+def test_requests_share_their_state():
+    class Handle:
+        """Stands in for the engine and counts what it is asked to keep."""
+
+        def __init__(self):
+            self.timers, self.rows = set(), []
+
+        getListState = getValueState = lambda self, name, schema: self
+        appendValue = lambda self, value: self.rows.append(value)
+        registerTimer = lambda self, at: self.timers.add(at)
+
+    job, handle = uploads.LastReply(), Handle()
+    job.init(handle)
+    sent = pd.DataFrame({"request_id": range(600), "ts_us": [START + i * SECOND for i in range(600)], "reply_id": -1,
+                         "email": "a@example.org", "outcome": None, "http_status": None, "output": None})
+    list(job.handleInputRows((0,), iter([sent]), None))
+    assert len(handle.rows) == len(handle.timers) == 1
