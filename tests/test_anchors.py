@@ -129,3 +129,16 @@ def test_shuffles_of_large_tables_are_cut_finer_than_the_session_asks(spark):
         spark.conf.unset(size)
         spark.conf.unset(least)
     assert used > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_small_parts_are_joined_up_to_a_size_that_a_task_can_sort(spark):
+    from trafficlens.sources.tables import prepare
+
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.unset(size)
+    prepare(spark)
+    assert spark.conf.get(size) == "16m"
+    spark.conf.set(size, "8m")
+    prepare(spark)
+    assert spark.conf.get(size) == "8m"  # what the user asks for stays
+    spark.conf.unset(size)
