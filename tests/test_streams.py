@@ -84,6 +84,17 @@ def test_detection_equals_the_batch_job(spark, packets, detected):
     assert job.late_counts().agg(F.sum("late_rows")).first()[0] == late
 
 
+def test_packets_delivered_again_are_found_without_remembering_all(spark, packets, tmp_path):
+    for part in (packets[:900], packets[:300], packets[900:], packets):
+        deliver(packet_rows(spark, part), tmp_path / "in")
+        job = detect.run_detect_stream(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "c"))
+    job.finish()
+    want = D.alerts(D.detection_counters(packet_rows(spark, on_time(packets))))
+    assert rows_of(job.alerts(), "packet_id", "rule", "value") == rows_of(want, "packet_id", "rule", "value")
+    assert job.late_counts().agg(F.sum("late_rows")).first()[0] == len(packets) - 50 - len(on_time(packets))
+    assert not (tmp_path / "c" / "arrivals" / "state").exists()
+
+
 def test_minutes_are_counted_once(spark, detected, tmp_path):
     job, _ = detected
     for ended in (False, True, True):
